@@ -57,11 +57,27 @@ WALK_SCHEMAS = {
 }
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the input has fewer partitions.
+
+    A large page store is read in many splits and is left as it is; a small
+    one (a single Parquet row group, a short list of pending pages) would put
+    the whole Python walk in one task.  Hash-partitioning on ``page_id`` is
+    deterministic, so a recomputed task after a lost executor sees the same
+    pages.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    narrow = pages.select("page_id", "body")
+    if narrow.rdd.getNumPartitions() < cores:
+        return narrow.repartition(cores, "page_id")
+    return narrow
+
+
 def walk(pages: DataFrame, walker: str) -> DataFrame:
     """Run one HTML walker over ``pages``; rows carry ``page_id``."""
     schema = WALK_SCHEMAS[walker]
     fn = html_walk.arrow_batches(walker, to_arrow_schema(schema))
-    return pages.select("page_id", "body").mapInArrow(fn, schema)
+    return spread(pages).mapInArrow(fn, schema)
 
 
 def _with_page(rows: DataFrame, pages: DataFrame, *cols) -> DataFrame:
