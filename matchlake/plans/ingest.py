@@ -122,7 +122,7 @@ def _option_arrays(seasons: DataFrame, options: DataFrame) -> DataFrame:
     their union gathers them, with no join.
     """
     rows = seasons.select(F.lit("season").alias("option"), "position", F.col("season").alias("value")) \
-        .unionByName(options.select("option", "position", "value"))
+        .unionByName(options.filter(F.col("option") != "season").select("option", "position", "value"))
 
     def ordered(option):
         picked = F.collect_list(F.when(F.col("option") == option, F.struct("position", "value")))
