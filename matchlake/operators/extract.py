@@ -2,10 +2,11 @@
 
 Each function takes the stored pages table (``page_id, url, kind, params,
 status, body, fetched_at``), keeps the successful fetches of its kind, runs
-the HTML walk in ``mapInArrow`` on ``(page_id, body)`` only, and finishes the
-job with Spark expressions: positions, URL rewriting, winners, series length,
-K/D/A parsing.  ``mapInArrow`` is a narrow map, so extraction never shuffles
-page bodies; the few joins after it work on the small extracted rows.
+the HTML walk in ``mapInArrow`` on ``(page_id, body, url, params)``, and
+finishes the job with Spark expressions: positions, URL rewriting, winners,
+series length, K/D/A parsing.  ``mapInArrow`` is a narrow map that carries
+each page's url and params through, so extraction never shuffles page bodies
+and needs no join back to the page table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (ArrayType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType)
 
 from matchlake.functions import columns as C
@@ -33,7 +34,8 @@ _S, _I = StringType(), IntegerType()
 
 def _schema(*fields) -> StructType:
     return StructType([StructField("page_id", LongType())] +
-                      [StructField(n, t) for n, t in fields])
+                      [StructField(n, t) for n, t in fields] +
+                      [StructField("url", _S), StructField("params", MapType(_S, _S))])
 
 
 WALK_SCHEMAS = {
@@ -67,7 +69,7 @@ def spread(pages: DataFrame) -> DataFrame:
     pages.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    narrow = pages.select("page_id", "body")
+    narrow = pages.select("page_id", "body", "url", "params")
     if narrow.rdd.getNumPartitions() < cores:
         return narrow.repartition(cores, "page_id")
     return narrow
@@ -80,11 +82,6 @@ def walk(pages: DataFrame, walker: str) -> DataFrame:
     return spread(pages).mapInArrow(fn, schema)
 
 
-def _with_page(rows: DataFrame, pages: DataFrame, *cols) -> DataFrame:
-    """Attach page columns (url, params, ...) to extracted rows by page id."""
-    return rows.join(pages.select("page_id", *cols), "page_id")
-
-
 def _counted(pages: DataFrame, kind: str) -> DataFrame:
     return successful(pages, kind)
 
@@ -146,7 +143,6 @@ def extract_player_stats(pages: DataFrame) -> DataFrame:
     """Positional player statistics rows of each player list page."""
     p = _counted(pages, "players")
     rows = walk(p, "player_list").filter((F.col("row_number") > 1) & (F.col("n_cells") >= 26))
-    rows = _with_page(rows, p, "params")
     return rows.select(
         "page_id", "row_number", F.get("cells", 0).alias("name"), "link", "country",
         *[F.get("cells", i + 2).alias(n) for i, n in enumerate(PLAYER_STAT_FIELDS)],
@@ -182,7 +178,6 @@ def extract_team_stats(pages: DataFrame) -> DataFrame:
                                                   lambda y: y["k"] == x["k"]))
     rows = rows.withColumn("m", F.map_from_entries(last))
     rows = rows.filter(F.col("m")["Name"].isNotNull() & (F.col("m")["Name"] != ""))
-    rows = _with_page(rows, p, "params")
     known = F.array(*[F.lit(label) for label, _ in TEAM_LABELS])
     cols = []
     for label, name in TEAM_LABELS:
@@ -203,8 +198,7 @@ def extract_game_links(pages: DataFrame) -> DataFrame:
     rows = walk(p, "match_page")
     links = F.transform(F.filter("hrefs", lambda h: h.contains("/page-game/") & (h != "")),
                         lambda h: C.canonical_game_url(h, SITE))
-    rows = rows.select("page_id", links.alias("game_urls"))
-    return _with_page(rows, p, "url").select("page_id", "url", "game_urls")
+    return rows.select("page_id", "url", links.alias("game_urls"))
 
 
 def latest_game_links(pages: DataFrame) -> DataFrame:
@@ -219,7 +213,6 @@ def match_rows(pages: DataFrame) -> DataFrame:
     """Match rows of the given match-list pages, before game links are attached."""
     p = _counted(pages, "matchlist")
     rows = walk(p, "match_list").filter((F.col("n_cells") >= 7) & F.col("link_href").isNotNull())
-    rows = _with_page(rows, p, "params")
 
     def cell(i):
         return F.get("cells", i)
@@ -272,7 +265,6 @@ def extract_team_games(pages: DataFrame) -> DataFrame:
 def team_game_rows(game_pages: DataFrame) -> DataFrame:
     """Team side rows of the given (successful) game pages."""
     rows = walk(game_pages, "game_sides")
-    rows = _with_page(rows, game_pages, "url")
     result = F.when(F.coalesce(F.col("header_rest"), F.lit("")).contains("WIN"), "WIN").otherwise("LOSS")
     return rows.select(
         "page_id", F.col("url").alias("game_url"), "team", result.alias("result"),
@@ -294,7 +286,6 @@ def extract_player_games(pages: DataFrame) -> DataFrame:
 def player_game_rows(game_pages: DataFrame) -> DataFrame:
     """Player line rows of the given (successful) game pages."""
     rows = walk(game_pages, "game_players")
-    rows = _with_page(rows, game_pages, "url")
     s = C.parse_scoreline("kda_text", "cs_text", "game_label")
     return rows.select(
         "page_id", F.col("url").alias("game_url"), "team_side", "line",
@@ -309,7 +300,6 @@ def extract_role_picks(pages: DataFrame) -> DataFrame:
     """Champion pick counts per role from each role-filtered champion list page."""
     p = _counted(pages, "champions")
     rows = walk(p, "champion_list")
-    rows = _with_page(rows, p, "params")
     picks = F.trim("pick_text")
     picks = F.coalesce(F.when(picks.rlike(r"^[+-]?[0-9]+\z"), picks.try_cast("int")), F.lit(0))
     return rows.select("page_id", "row_number", F.trim("champion").alias("champion"),

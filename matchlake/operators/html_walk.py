@@ -349,9 +349,11 @@ WALKERS = {
 
 
 def arrow_batches(name, arrow_schema):
-    """A ``mapInArrow`` function applying walker ``name`` to ``(page_id, body)`` batches.
+    """A ``mapInArrow`` function applying walker ``name`` to page batches.
 
-    Each output row carries its page's ``page_id``.  A page the parser cannot
+    Input batches hold ``page_id, body, url, params``; each output row carries
+    its page's ``page_id``, ``url`` and ``params``, so no join back to the
+    page table is needed.  A page the parser cannot
     read yields no rows, as a page without the expected markup does.
     """
     walk = WALKERS[name]
@@ -360,10 +362,12 @@ def arrow_batches(name, arrow_schema):
         import pyarrow as pa
 
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            bodies = batch.column(1).to_pylist()
+            ids = batch.column("page_id").to_pylist()
+            bodies = batch.column("body").to_pylist()
+            urls = batch.column("url").to_pylist()
+            params = batch.column("params").to_pylist()
             out = []
-            for page_id, body in zip(ids, bodies):
+            for page_id, body, url, param in zip(ids, bodies, urls, params):
                 if not body:
                     continue
                 try:
@@ -372,6 +376,8 @@ def arrow_batches(name, arrow_schema):
                     rows = []
                 for row in rows:
                     row["page_id"] = page_id
+                    row["url"] = url
+                    row["params"] = param
                     out.append(row)
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
