@@ -26,8 +26,10 @@ RECOMMENDED_CONF = {
     # Stored pages reach 170 KB; keep Arrow batches to the HTML walk small so
     # that one batch stays far below executor memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    # Parquet tables appended with new columns are read with the union schema.
+    # Readers of appended tables ask for merged schemas per read instead.
     "spark.sql.parquet.mergeSchema": "false",
+    # Jobs report through the run log; no web server is needed.
+    "spark.ui.enabled": "false",
 }
 
 #: Session key naming the folder under which the lake's layers live.

@@ -1,7 +1,8 @@
 """A small hand-worked example through every model.
 
 Typed inputs: one S16 tournament in KR with two matches on patch 16.1; match
-1 lists games 1 and 2, match 3 lists game 3; no match lists game 4.
+1 lists games 1 and 2, match 3 lists game 3; no match lists game 4.  Team,
+player and tournament names are made up for the test.
 """
 
 import datetime as dt
