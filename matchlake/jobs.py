@@ -291,15 +291,14 @@ def dim_player(spark, raw_dir):
 
 def team_draft_tendencies(spark, raw_dir):
     r = Raw(spark, raw_dir)
-    games = r.typed("games")
-    return M.team_draft_tendencies(r.contexts(), M.draft_picks(games), M.draft_bans(games))
+    return M.team_draft_tendencies_from_events(r.contexts(), M.draft_events(r.typed("games")))
 
 
 def champion_meta(spark, raw_dir):
     """Champion pick, ban, presence and win rates per season, region and patch."""
     r = Raw(spark, raw_dir)
     games = r.typed("games")
-    return M.champion_meta(games, r.contexts(), M.draft_picks(games), M.draft_bans(games))
+    return M.champion_meta_from_events(games, r.contexts(), M.draft_events(games))
 
 
 def player_bans_against(spark, raw_dir):

@@ -200,17 +200,44 @@ def _draft_events(picks: DataFrame, bans: DataFrame) -> DataFrame:
     return p.unionByName(b)
 
 
+def draft_events(games: DataFrame) -> DataFrame:
+    """Picks and bans of every team-game in one pass over the games table.
+
+    Equal to the union of ``draft_picks`` and ``draft_bans`` tagged with
+    ``is_pick``, but the games are read and exploded once.
+    """
+    empty = F.array().cast("array<string>")
+
+    def tagged(column, flag):
+        return F.transform(F.coalesce(F.col(column), empty),
+                           lambda x: F.struct(F.lit(flag).alias("is_pick"), x.alias("item")))
+
+    rows = games.select("game_url", "team", "result",
+                        F.explode(F.concat(tagged("picks", 1), tagged("bans", 0))).alias("e"))
+    champion = _trim_ws(F.col("e.item"))
+    win = F.when((F.col("e.is_pick") == 1) & (F.col("result") == "WIN"), 1).otherwise(0)
+    return rows.filter(F.col("e.item").isNotNull() & ~champion.isin(*DRAFT_PLACEHOLDERS)) \
+        .select("game_url", "team", champion.alias("champion"),
+                F.col("e.is_pick").alias("is_pick"), win.alias("win"))
+
+
 def team_draft_tendencies(enriched: DataFrame, picks: DataFrame, bans: DataFrame,
                           seasons=DEFAULT_SEASONS) -> DataFrame:
     """Per team and champion in ``seasons``: own picks and bans and their rates.
 
     ``enriched`` may be ``player_games_enriched`` or ``game_contexts``.
     """
+    return team_draft_tendencies_from_events(enriched, _draft_events(picks, bans), seasons)
+
+
+def team_draft_tendencies_from_events(enriched: DataFrame, events: DataFrame,
+                                      seasons=DEFAULT_SEASONS) -> DataFrame:
+    """``team_draft_tendencies`` over ``draft_events`` rows."""
     ctx = enriched.filter(F.col("season").isin(*seasons)) \
         .select("game_url", "team", "season").distinct()
     totals = ctx.select("team", "game_url").distinct().groupBy("team") \
         .agg(F.count(F.lit(1)).alias("total_games"))
-    counts = _draft_events(picks, bans).join(ctx, ["game_url", "team"]) \
+    counts = events.join(ctx, ["game_url", "team"]) \
         .groupBy("team", "champion").agg(
             F.sum("is_pick").cast("long").alias("times_picked"),
             F.sum(1 - F.col("is_pick")).cast("long").alias("times_banned"),
@@ -238,10 +265,15 @@ def champion_meta(games: DataFrame, enriched: DataFrame, picks: DataFrame,
     lines, or one all-NULL context; NULL is an ordinary value.  ``enriched``
     may be ``player_games_enriched`` or ``game_contexts``.
     """
+    return champion_meta_from_events(games, enriched, _draft_events(picks, bans))
+
+
+def champion_meta_from_events(games: DataFrame, enriched: DataFrame, events: DataFrame) -> DataFrame:
+    """``champion_meta`` over ``draft_events`` rows."""
     ctx = enriched.select("game_url", *CONTEXT).distinct()
     game_ctx = games.select("game_url").distinct().join(ctx, "game_url", "left")
     totals = game_ctx.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("total"))
-    counts = _draft_events(picks, bans).join(game_ctx, "game_url") \
+    counts = events.join(game_ctx, "game_url") \
         .groupBy("champion", *CONTEXT).agg(
             F.sum("is_pick").cast("long").alias("games_picked"),
             F.sum(1 - F.col("is_pick")).cast("long").alias("games_banned"),

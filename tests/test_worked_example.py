@@ -153,3 +153,9 @@ def test_champion_meta(example):
         (None, "Jinx"): (1, 0, 1.0, 0.0, 1.0, 0.0),
         (None, "Zed"): (0, 1, 0.0, 1.0, 1.0, None),
     }
+
+
+def test_draft_events_equal_picks_and_bans(example):
+    events = M.draft_events(example["games"])
+    union = M._draft_events(example["picks"], example["bans"])
+    assert sorted(map(tuple, events.collect())) == sorted(map(tuple, union.collect()))
