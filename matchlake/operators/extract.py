@@ -86,7 +86,7 @@ def _counted(pages: DataFrame, kind: str) -> DataFrame:
     return successful(pages, kind)
 
 
-# -- X1 ---------------------------------------------------------------------
+# -- season selector --------------------------------------------------------
 
 def extract_seasons(pages: DataFrame) -> DataFrame:
     """Season list in page order: the first double-quoted token of each season link's onclick."""
@@ -97,7 +97,7 @@ def extract_seasons(pages: DataFrame) -> DataFrame:
     return rows.select("page_id", F.row_number().over(w).cast("int").alias("position"), "season")
 
 
-# -- X2 ---------------------------------------------------------------------
+# -- filter options ---------------------------------------------------------
 
 def extract_filter_options(pages: DataFrame) -> DataFrame:
     """Season, split and role options of the first three filter tables."""
@@ -112,7 +112,7 @@ def extract_filter_options(pages: DataFrame) -> DataFrame:
     return rows.select("page_id", "option", F.row_number().over(w).cast("int").alias("position"), "value")
 
 
-# -- X3 ---------------------------------------------------------------------
+# -- tournament lists -------------------------------------------------------
 
 TOURNAMENT_FIELDS = ("trname", "region", "nbgames", "avgtime", "firstgame", "lastgame")
 
@@ -131,7 +131,7 @@ def extract_tournaments(pages: DataFrame) -> DataFrame:
         F.map_filter("obj", lambda k, v: ~F.array_contains(known, k)).alias("extras"))
 
 
-# -- X4 ---------------------------------------------------------------------
+# -- player lists -----------------------------------------------------------
 
 PLAYER_STAT_FIELDS = (
     "games", "winrate", "kda", "avg_kills", "avg_deaths", "avg_assists", "csm", "gpm", "kp",
@@ -149,7 +149,7 @@ def extract_player_stats(pages: DataFrame) -> DataFrame:
         F.col("params")["season"].alias("season"), F.col("params")["split"].alias("split"))
 
 
-# -- X5 ---------------------------------------------------------------------
+# -- team lists -------------------------------------------------------------
 
 #: Team table header labels and the raw column each fills, in column order.
 TEAM_LABELS = (
@@ -190,7 +190,7 @@ def extract_team_stats(pages: DataFrame) -> DataFrame:
         F.map_filter("m", lambda k, v: ~F.array_contains(known, k)).alias("extras"))
 
 
-# -- X7 ---------------------------------------------------------------------
+# -- match pages ------------------------------------------------------------
 
 def extract_game_links(pages: DataFrame) -> DataFrame:
     """Ordered absolute game URLs of each stored match page's game menu."""
@@ -207,7 +207,7 @@ def latest_game_links(pages: DataFrame) -> DataFrame:
     return extract_game_links(latest).select(F.col("url").alias("match_url"), "game_urls")
 
 
-# -- X6 ---------------------------------------------------------------------
+# -- match lists ------------------------------------------------------------
 
 def match_rows(pages: DataFrame) -> DataFrame:
     """Match rows of the given match-list pages, before game links are attached."""
@@ -239,7 +239,7 @@ def extract_matches(pages: DataFrame) -> DataFrame:
         F.coalesce("game_urls", empty).alias("game_urls"))
 
 
-# -- X8 ---------------------------------------------------------------------
+# -- game pages: team sides -------------------------------------------------
 
 def _stat(keyword: str, numeric: bool):
     def category(e):
@@ -276,7 +276,7 @@ def team_game_rows(game_pages: DataFrame) -> DataFrame:
         "dragon_types", "bans", "picks")
 
 
-# -- X9 ---------------------------------------------------------------------
+# -- game pages: player lines -----------------------------------------------
 
 def extract_player_games(pages: DataFrame) -> DataFrame:
     """One row per player line of every stored game page with both team tables."""
@@ -294,7 +294,7 @@ def player_game_rows(game_pages: DataFrame) -> DataFrame:
         s["cs"].alias("cs"))
 
 
-# -- X10 --------------------------------------------------------------------
+# -- champion lists ---------------------------------------------------------
 
 def extract_role_picks(pages: DataFrame) -> DataFrame:
     """Champion pick counts per role from each role-filtered champion list page."""

@@ -37,7 +37,7 @@ RAW_COLUMNS = {
 SCRAPE_MATCHES = "scrape_matches"
 
 
-# -- S2 ---------------------------------------------------------------------
+# -- raw landing ------------------------------------------------------------
 
 def as_text(c: Column, dtype) -> Column:
     """A value as the raw layer stores it: NULL as ``""``, booleans as
@@ -170,7 +170,7 @@ def stats_worklist(pages: DataFrame, base_url: str = X.SITE) -> DataFrame:
     return players.unionByName(teams).unionByName(champions)
 
 
-# -- S7, S8: the failure ledger ------------------------------------------------
+# -- the failure ledger -----------------------------------------------------
 
 def _run_time() -> Column:
     return F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
@@ -241,7 +241,7 @@ def replay_failed(ledger: DataFrame, pages: DataFrame, pipeline: str = SCRAPE_MA
     return recovered, marks.select(*LEDGER_SCHEMA.fieldNames())
 
 
-# -- S10: incremental game ingest ------------------------------------------------
+# -- incremental game ingest ------------------------------------------------
 
 def latest_game_pages(pages: DataFrame, urls: DataFrame) -> DataFrame:
     """The latest successful game page of each URL in ``urls``.

@@ -47,7 +47,7 @@ def _role_rank(c):
     return rank
 
 
-# -- M1 ---------------------------------------------------------------------
+# -- enriched player lines --------------------------------------------------
 
 def player_games_enriched(player_games: DataFrame, matches: DataFrame,
                           tournaments: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def game_contexts(player_games: DataFrame, matches: DataFrame,
         .select("game_url", "team", "tournament", "patch", "date", "season", "region")
 
 
-# -- M2, M3 -----------------------------------------------------------------
+# -- drafts -----------------------------------------------------------------
 
 def _draft(games: DataFrame, column: str, order_name: str) -> DataFrame:
     rows = games.select("game_url", "team", "result",
@@ -103,7 +103,7 @@ def draft_bans(games: DataFrame) -> DataFrame:
     return _draft(games, "bans", "ban_order")
 
 
-# -- M4 ---------------------------------------------------------------------
+# -- rosters ----------------------------------------------------------------
 
 def current_rosters(enriched: DataFrame, season: str = "S16", size: int = 5) -> DataFrame:
     """Each player's latest team in ``season``, then each team's ``size`` players
@@ -121,7 +121,7 @@ def current_rosters(enriched: DataFrame, season: str = "S16", size: int = 5) ->
         .select("team", "player_name", "games_played", "last_game")
 
 
-# -- M5, M6 -----------------------------------------------------------------
+# -- champion pools and stats -----------------------------------------------
 
 def _champion_measures(df: DataFrame, keys: list[str], last_played: bool) -> DataFrame:
     wins = F.sum(F.when(F.col("result") == "WIN", 1).otherwise(0)).cast("long")
@@ -162,7 +162,7 @@ def player_champion_stats(enriched: DataFrame, games: DataFrame) -> DataFrame:
     return _champion_measures(lines, ["player_name", "team", "champion", "season", "region"], False)
 
 
-# -- M7 ---------------------------------------------------------------------
+# -- player dimension -------------------------------------------------------
 
 def season_number(c):
     """``S16`` to 16, so that seasons sort as numbers (S16 above S9)."""
@@ -189,7 +189,7 @@ def dim_player(pools: DataFrame, champ_roles: DataFrame, players: DataFrame) ->
         C.surrogate_key("player_name").alias("player_key"), "player_name", "country", "position")
 
 
-# -- M8 ---------------------------------------------------------------------
+# -- team draft tendencies --------------------------------------------------
 
 def _draft_events(picks: DataFrame, bans: DataFrame) -> DataFrame:
     """Picks and bans as one table, so one aggregate counts both."""
@@ -252,7 +252,7 @@ def team_draft_tendencies_from_events(enriched: DataFrame, events: DataFrame,
         C.half_up("times_banned", "total_games", 3).alias("ban_rate"))
 
 
-# -- M9 ---------------------------------------------------------------------
+# -- champion meta ----------------------------------------------------------
 
 CONTEXT = ("season", "region", "patch")
 
@@ -289,7 +289,7 @@ def champion_meta_from_events(games: DataFrame, enriched: DataFrame, events: Dat
         F.when(F.col("games_picked") > 0, C.half_up("wins", "games_picked", 3)).alias("win_rate"))
 
 
-# -- M10 --------------------------------------------------------------------
+# -- bans against a player's position ---------------------------------------
 
 def role_pairs(champ_roles: DataFrame) -> DataFrame:
     """(champion, role) for each champion's primary and secondary role, once each."""
@@ -320,7 +320,7 @@ def player_bans_against(enriched: DataFrame, dim: DataFrame, bans: DataFrame,
                          C.half_up(F.col("times_banned"), season_total, 3).alias("pct_of_bans"))
 
 
-# -- M11 --------------------------------------------------------------------
+# -- game marts -------------------------------------------------------------
 
 GAME_COLUMNS = ("team", "result", "kills", "towers", "dragons", "barons", "gold",
                 "first_blood", "first_tower", "dragon_types", "bans", "picks")
@@ -346,7 +346,7 @@ def game_stats_by_match_id(games: DataFrame, matches: DataFrame) -> DataFrame:
         .select("game_url", *MATCH_CONTEXT, *GAME_COLUMNS)
 
 
-# -- M12 - M15 --------------------------------------------------------------
+# -- player, match and season marts -----------------------------------------
 
 def player_game_stats(player_games: DataFrame) -> DataFrame:
     """Player lines without their team, plus the KDA ratio rounded to 2 places."""
@@ -383,7 +383,7 @@ def team_season_stats(teams: DataFrame, min_games: int = 5) -> DataFrame:
     return teams.filter(F.col("games") >= min_games).drop("extras")
 
 
-# -- M16 --------------------------------------------------------------------
+# -- champion roles ---------------------------------------------------------
 
 def champion_roles(role_picks: DataFrame, min_secondary: int = 5) -> DataFrame:
     """Primary and secondary role per champion from summed picks per role.
