@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of text in one part.
-PART_BYTES = 12 << 20
+#: Bytes of text in one part: at most so many, and at least so many while parts are fewer than shuffle partitions.
+PART_BYTES, LEAST_PART_BYTES = 12 << 20, 1 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,10 +40,11 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def count_parts(texts: DataFrame, part_bytes: int = PART_BYTES) -> int:
+def count_parts(texts: DataFrame) -> int:
     """How many parts the column ``text`` fills."""
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).head()[0] or 0
-    return max(1, -(-total // part_bytes))
+    spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-total // PART_BYTES), min(spread, -(-total // LEAST_PART_BYTES)))
 
 
 def part_of(key: str, parts: int) -> Column:
