@@ -33,6 +33,8 @@ from matchlake.llm.shared import settled
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: Fingerprints of a trie node that are walked in one go.
 CELL = 1024
+#: Possible pairs in the cells that a task walks at once.
+PAIRS = 1 << 22
 
 SEED = 42
 
@@ -64,19 +66,19 @@ def _fingerprints(words_each: int) -> Callable:
     return run
 
 
-def walk(prints: np.ndarray, left: slice, right: slice, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions, one in each range of sorted distinct fingerprints, within ``max_bits``.
+def walk(prints: np.ndarray, bounds: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions within ``max_bits`` of each other, both in the same cell.
 
-    Nodes are ranges of positions that share their leading bits.
+    ``bounds`` cuts ``prints`` into cells, each sorted. A node is a range of
+    positions that share their leading bits; all cells are walked at once.
     """
-    a, b = np.array([[left.start], [left.stop]]), np.array([[right.start], [right.stop]])
-    errors = np.zeros(1, np.int64)
+    a = b = np.stack([bounds[:-1], bounds[1:]])
+    errors = np.zeros(a.shape[1], np.int64)
     done: list[tuple[np.ndarray, np.ndarray]] = []
     for bit in range(64):
         single = (a[1] - a[0] == 1) & (b[1] - b[0] == 1)
-        if single.any():
-            done.append((a[0, single], b[0, single]))
-            a, b, errors = a[:, ~single], b[:, ~single], errors[~single]
+        done.append((a[0, single], b[0, single]))
+        a, b, errors = a[:, ~single], b[:, ~single], errors[~single]
         if not len(errors):
             break
         half_a, half_b = (_halves(prints, x, bit) for x in (a, b))
@@ -114,16 +116,22 @@ def _forest(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _links(max_bits: int) -> Callable:
     """Links inside each cell: one for each fingerprint that has a smaller one within reach."""
+    def linked(cells: pa.ListArray) -> pa.RecordBatch:
+        bounds = cells.offsets.to_numpy() - cells.offsets[0].as_py()
+        prints = cells.flatten().to_numpy().view(np.uint64)
+        prints = prints[np.lexsort((prints, np.repeat(np.arange(len(cells)), np.diff(bounds))))]
+        root = _forest(len(prints), *walk(prints, bounds, max_bits))
+        hung = np.flatnonzero(root != np.arange(len(prints)))
+        return pa.RecordBatch.from_arrays([pa.array(prints[x].view(np.int64)) for x in (hung, root[hung])], ["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [], []
-            for left, right in zip(batch.column("left_side").to_pylist(), batch.column("right_side").to_pylist()):
-                prints = np.unique(np.array(left + (right or []), np.int64).view(np.uint64))
-                root = _forest(len(prints), *walk(prints, slice(0, len(prints)), slice(0, len(prints)), max_bits))
-                hung = np.flatnonzero(root != np.arange(len(prints)))
-                a.append(prints[hung].view(np.int64))
-                b.append(prints[root[hung]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
+            cells = batch.column(0)
+            pairs = np.cumsum(np.diff(cells.offsets.to_numpy()).astype(np.int64) ** 2)
+            cuts = np.flatnonzero(np.diff(pairs // PAIRS, prepend=0)).tolist()
+            for start, end in zip([0, *cuts], [*cuts, len(cells)]):
+                if end > start:
+                    yield linked(cells.slice(start, end - start))
     return run
 
 
@@ -136,14 +144,14 @@ def near_prints(prints: DataFrame, max_bits: int) -> DataFrame:
         cut = [F.shiftrightunsigned("bits", 64 - at - width).bitwiseAND((1 << width) - 1) for at, width in (x, y)]
         keys.append(F.shiftleft(F.shiftleft(F.lit(i).cast("long"), 11).bitwiseOR(cut[0]), 11).bitwiseOR(cut[1]))
     nodes = prints.select("bits", F.explode(F.array(*keys)).alias("node"))
-    cells = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1") \
-        .withColumn("cells", F.ceil(F.col("n") / CELL).cast("int"))
-    placed = nodes.join(cells, "node").withColumn("cell", F.pmod(F.xxhash64("bits"), F.col("cells")).cast("int"))
+    crowded = nodes.groupBy("node").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells")).filter("cells > 1")
+    placed = nodes.join(crowded, "node", "left").withColumn("cells", F.coalesce("cells", F.lit(1))) \
+        .withColumn("cell", F.pmod(F.xxhash64("bits"), F.col("cells")).cast("int"))
     packed = placed.groupBy("node", "cell", "cells").agg(F.collect_list("bits").alias("side"))
+    alone = packed.filter(F.size("side") > 1).select("side")
     left = packed.select("node", "side", "cell", F.explode(F.sequence(F.col("cell"), F.col("cells") - 1)).alias("other"))
-    right = packed.select("node", F.col("cell").alias("other"), F.col("side").alias("right_side"))
-    alone = left.filter("cell = other").select(F.col("side").alias("left_side"), F.lit(None).cast("array<long>").alias("right_side"))
-    across = left.filter("cell < other").join(right, ["node", "other"]).select(F.col("side").alias("left_side"), "right_side")
+    right = packed.filter("cells > 1").select("node", F.col("cell").alias("other"), F.col("side").alias("right"))
+    across = left.filter("cell < other").join(right, ["node", "other"]).select(F.concat("side", "right").alias("side"))
     return alone.union(across).mapInArrow(_links(max_bits), "a long, b long").distinct()
 
 
