@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from matchlake.llm import toxicity
 from matchlake.llm.decontaminate import find_contamination
 from matchlake.llm.exact_dedup import deduplicate
+from matchlake.llm.license_scan import scan_licenses
+from matchlake.llm.lm_scoring import score_texts
 from matchlake.llm.sentencepiece_codec import encode_and_decode
+from matchlake.llm.shared import fresh_path
 from matchlake.llm.simhash import near_duplicates
 from matchlake.llm.substring_dedup import remove_repeats
+from matchlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from matchlake.llm.warc import archive_round_trip
+
+#: Sites that are known to be good or bad.
+URL_RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+             Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +74,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each text, all documents being new to an index of their own."""
     return deduplicate(table(spark, folder, "documents"), f"document_digests_{uuid.uuid4().hex}")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six of seven folds."""
+    scores = score_texts(table(spark, folder, "documents"), ~in_fold(7, 2))
+    return scores.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it reads back from WARC archives in the shared folder."""
+    return archive_round_trip(table(spark, folder, "pages"), fresh_path(spark, "archives"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by the models."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES)
