@@ -157,15 +157,24 @@ def _lexicon(sample: DataFrame, toxic: int, other: int) -> tuple[dict[str, float
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic weights, drawn towards the prior ones."""
+    """Logistic weights, drawn towards the prior ones; Newton steps, halved until the loss falls."""
     prior = np.array([*PRIOR.values(), BIAS])
     x = np.column_stack([x, np.ones(len(x))])
-    w = prior.copy()
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.logaddexp(0, z).sum() - y @ z + ((w - prior) ** 2).sum() / 2)
+
+    w, last = prior.copy(), loss(prior)
+    while True:
+        p = np.exp(-np.logaddexp(0, -(x @ w)))
         slope = x.T @ (p - y) + (w - prior)
-        w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(len(w)), slope)
-    return w
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(len(w)), slope)
+        while (now := loss(w - step)) > last and np.abs(step).max() > 1e-9:
+            step /= 2
+        if last - now <= 1e-9 * last:
+            return w
+        w, last = w - step, now
 
 
 class Model:

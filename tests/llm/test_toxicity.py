@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from matchlake.llm import toxicity
@@ -44,3 +45,13 @@ def test_odd_rows(spark):
     model = train(df, labels)
     assert isinstance(model, Model)
     assert all(0 <= r.score < 0.5 for r in df.select("doc_id", score(df.text, model).alias("score")).collect())
+
+
+def test_fit_settles_on_nearly_separable_features():
+    rng = np.random.default_rng(1)
+    y = (np.arange(10_000) % 5 == 0).astype(float)
+    x = np.zeros((len(y), len(toxicity.PRIOR)))
+    x[:, 0] = np.where(y == 1, 3.5 + rng.random(len(y)), np.where(rng.random(len(y)) < 0.2, 2.5 * rng.random(len(y)), 0))
+    weights = toxicity._fit(x, y)
+    assert np.abs(weights).max() < 50
+    assert ((x @ weights[:-1] + weights[-1] > 0) == y).mean() > 0.99
