@@ -37,6 +37,8 @@ END = np.uint64(0x656E64 << 32)
 
 UPDATES = 12
 PULL = 1.0
+#: Tasks that compute the gradient of an update. Their work and what they send have a fixed size.
+GRADIENT_TASKS = 8
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -166,9 +168,10 @@ def _gradients(weights: np.ndarray) -> Callable:
 def fit(counted: DataFrame) -> np.ndarray:
     """Weights after some updates, each from the gradient over all counts."""
     weights = np.zeros((1 + 2 * CONTEXTS + PAIR_FEATURES, CLASSES))
+    counted = counted.coalesce(GRADIENT_TASKS)
     for _ in range(UPDATES):
         slope, curve = np.zeros_like(weights), np.zeros_like(weights)
-        for row in counted.mapInArrow(_gradients(weights.copy()), "slope binary, curve binary").toLocalIterator():
+        for row in counted.mapInArrow(_gradients(weights.copy()), "slope binary, curve binary").collect():
             slope += np.frombuffer(row.slope, "<f4").reshape(weights.shape)
             curve += np.frombuffer(row.curve, "<f4").reshape(weights.shape)
         # Four features are active at a time, so each takes a quarter of the step.
