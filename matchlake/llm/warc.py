@@ -27,7 +27,11 @@ LEAST_REVISIT = 100
 #: Records in one archive, at most; a chain is verified by one task.
 ARCHIVE_RECORDS = 50_000
 
-CHAIN = "path string, block long, id long, record long, piece int, pieces int"
+CHAIN = "id long, record long, piece int, pieces int"
+
+
+def _digest(payload: Column) -> Column:
+    return F.unhex(F.sha2(payload, 256))
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -39,7 +43,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
-                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+                        payload.alias("payload"), _digest(payload).alias("digest"))
     copied = rows.filter(F.octet_length("payload") >= LEAST_REVISIT).groupBy("digest") \
         .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     again = F.col("page_id") != F.col("original")
@@ -48,7 +52,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", "%0A")),
-        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
+        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.lower(F.hex("digest"))),
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("original"), F.lit(">"))),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(F.octet_length("payload"))),
     ]
@@ -62,7 +66,7 @@ def _field(head: Column, name: str) -> Column:
 
 
 def _chain(rows: pa.Table) -> pa.Table:
-    """The segments of an archive that belong to records on its chain."""
+    """The segments of an archive that belong to records on its chain; ``record`` is a record's first segment."""
     rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
     size, ends = (rows[c].to_numpy().astype(np.int64) for c in ("size", "ends"))
     # The first segment precedes the first magic; every other one follows its own.
@@ -80,11 +84,9 @@ def _chain(rows: pa.Table) -> pa.Table:
     records = np.flatnonzero(reached[:-1])
     pieces = np.diff(records, append=n)
     index = np.arange(records[0] if len(records) else n, n)
-    own = rows.take(pa.array(index)).select(["path", "block", "id"])
-    for name, x, kind in (("record", np.repeat(records, pieces), pa.int64()),
-                          ("piece", index - np.repeat(records, pieces), pa.int32()), ("pieces", np.repeat(pieces, pieces), pa.int32())):
-        own = own.append_column(name, pa.array(x, kind))
-    return own
+    ids, record = rows["id"].to_numpy(), np.repeat(records, pieces)
+    return pa.table([pa.array(ids[index]), pa.array(ids[record]), pa.array(index - record, pa.int32()),
+                     pa.array(np.repeat(pieces, pieces), pa.int32())], ["id", "record", "piece", "pieces"])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -95,31 +97,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     damaged record can't be reached and is left out.
     """
     cut = spark.read.option("lineSep", MAGIC).text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"), "value")
-    head = F.substring_index("value", BLANK, 1)
-    length = F.expr("try_cast(claimed as int)")
-    parsed = cut.withColumn("head", head).withColumn("claimed", _field(F.col("head"), "Content-Length")) \
-        .withColumn("length", length).withColumn("body", F.octet_length("head") + 4)
-    payload = F.expr("substring(cast(value as binary), body + 1, length)")
-    found = settled(parsed.select(
-        "path", "block", "id", F.octet_length("value").alias("size"),
-        F.coalesce(F.col("body") + F.col("length") + 4, F.lit(-1)).alias("ends"), "length", F.sha2(payload, 256).alias("digest"),
-        _field(F.col("head"), "WARC-Record-ID").cast("string").alias("page"), _field(F.col("head"), "WARC-Type").alias("record_type"),
-        _field(F.col("head"), "WARC-Refers-To").alias("refers")))
-    chain = settled(found.select("path", "block", "id", "size", "ends").groupBy("path").applyInArrow(_chain, CHAIN))
-    keys = ["path", "block", "id"]
-    records = found.join(chain.filter("piece = 0"), keys)
+    number = lambda name: F.expr(f"try_cast({name} as long)")
+
+    def parsed(segments: DataFrame) -> DataFrame:
+        return segments.withColumn("head", F.substring_index("value", BLANK, 1)).withColumn("body", F.octet_length("head") + 4) \
+            .withColumn("claimed", _field(F.col("head"), "Content-Length")).withColumn("length", F.expr("try_cast(claimed as int)")) \
+            .withColumn("digest", _digest(F.expr("substring(cast(value as binary), body + 1, length)")))
+
+    found = settled(parsed(cut).withColumn("page", _field(F.col("head"), "WARC-Record-ID"))
+                    .withColumn("refers", _field(F.col("head"), "WARC-Refers-To")).select(
+        "file", "block", "id", F.octet_length("value").alias("size"),
+        F.coalesce(F.col("body") + F.col("length") + 4, F.lit(-1)).alias("ends"), "length", "digest",
+        number("page").alias("page_id"), _field(F.col("head"), "WARC-Type").alias("record_type"), number("refers").alias("refers_to")))
+    chain = settled(found.select("file", "block", "id", "size", "ends").groupBy("file").applyInArrow(_chain, CHAIN))
+    records = found.join(chain.filter("piece = 0").select("id"), "id")
     if not chain.filter("pieces > 1").isEmpty():
         # Payloads that hold the magic are put together again before they are digested.
-        whole = cut.join(chain.filter("pieces > 1"), keys).groupBy("path", "record") \
+        joined = cut.join(chain.filter("pieces > 1"), "id").groupBy("record") \
             .agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts")) \
-            .withColumn("value", F.array_join("parts.value", MAGIC)).withColumn("head", head) \
-            .withColumn("body", F.octet_length("head") + 4).withColumn("claimed", _field(F.col("head"), "Content-Length")) \
-            .withColumn("length", length).select("path", "record", F.sha2(payload, 256).alias("whole"))
-        records = records.join(whole, ["path", "record"], "left").withColumn("digest", F.coalesce("whole", "digest"))
-    number = lambda c: F.expr(f"try_cast({c} as long)")
-    return records.select(number("page").alias("page_id"), "record_type", number("refers").alias("refers_to"), "digest", "length")
+            .select(F.col("record").alias("id"), F.array_join("parts.value", MAGIC).alias("value"))
+        records = records.join(parsed(joined).select("id", F.col("digest").alias("whole")), "id", "left") \
+            .withColumn("digest", F.coalesce("whole", "digest"))
+    return records.select("page_id", "record_type", "refers_to", "digest", "length")
 
 
 def archive_round_trip(pages: DataFrame, path: str) -> DataFrame:
@@ -131,8 +132,9 @@ def archive_round_trip(pages: DataFrame, path: str) -> DataFrame:
     """
     write_archives(pages, path)
     records = settled(read_archives(pages.sparkSession, path))
-    stored = records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("stored")) \
-        .agg(F.max("digest").alias("stored_digest"), F.max("length").alias("stored_length"))
+    # Settled apart, so that Spark can split a page that very many records refer to.
+    stored = settled(records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("stored")) \
+        .agg(F.max("digest").alias("stored_digest"), F.max("length").alias("stored_length")))
     joined = records.join(stored, F.col("refers_to") == F.col("stored"), "left")
     return joined.select("page_id", F.coalesce("stored_length", "length").cast("long").alias("payload_bytes"),
-                         F.coalesce("stored_digest", "digest").alias("payload_digest"), "record_type", "refers_to")
+                         F.lower(F.hex(F.coalesce("stored_digest", "digest"))).alias("payload_digest"), "record_type", "refers_to")
