@@ -38,7 +38,7 @@ END = np.uint64(0x656E64 << 32)
 UPDATES = 12
 PULL = 1.0
 #: Tasks that compute the gradient of an update. Their work and what they send have a fixed size.
-GRADIENT_TASKS = 8
+GRADIENT_TASKS = 4
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
