@@ -180,7 +180,7 @@ def canonical_url(spark, raw_dir):
 
 def parse_scoreline(spark, raw_dir):
     """K/D/A, cs and game number parsed from every stored player line."""
-    rows = X.walk(X.successful(Raw(spark, raw_dir).pages, "game"), "game_players")
+    rows = X.player_lines(X.successful(Raw(spark, raw_dir).pages, "game"))
     s = C.parse_scoreline("kda_text", "cs_text", "game_label")
     return rows.select("page_id", "team_side", "line", "kda_text", "cs_text", "game_label",
                        s["kills"].alias("kills"), s["deaths"].alias("deaths"),

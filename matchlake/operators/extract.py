@@ -38,6 +38,13 @@ def _schema(*fields) -> StructType:
                       [StructField("url", _S), StructField("params", MapType(_S, _S))])
 
 
+def _struct(*fields) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
+#: Rows of an HTML table with the links of their first cell.
+_ROWS = ArrayType(_struct(("cells", ArrayType(_S)), ("links", ArrayType(_struct(("href", _S), ("title", _S), ("text", _S))))))
+
 WALK_SCHEMAS = {
     "seasons": _schema(("idx", _I), ("onclick", _S)),
     "filters": _schema(("table_no", _I), ("idx", _I), ("href", _S), ("role_val", _S)),
@@ -47,39 +54,20 @@ WALK_SCHEMAS = {
     "match_list": _schema(("row_number", _I), ("n_cells", _I), ("cells", ArrayType(_S)),
                           ("classes", ArrayType(_S)), ("link_href", _S), ("link_text", _S)),
     "match_page": _schema(("hrefs", ArrayType(_S)),),
-    "game_sides": _schema(
-        ("side_no", _I), ("side", _S), ("team", _S), ("header_rest", _S),
-        ("stats", ArrayType(StructType([StructField("alt", _S), StructField("token", _S)]))),
-        ("dragon_types", ArrayType(_S)), ("light_alts", ArrayType(_S)),
-        ("bans", ArrayType(_S)), ("picks", ArrayType(_S))),
-    "game_players": _schema(
-        ("team_side", _S), ("line", _I), ("team", _S), ("game_label", _S), ("champion", _S),
-        ("player_name", _S), ("kda_text", _S), ("cs_text", _S)),
-    "champion_list": _schema(("row_number", _I), ("champion", _S), ("pick_text", _S)),
+    "game": _schema(
+        ("teams", ArrayType(_struct(
+            ("team", _S), ("header_rest", _S), ("stats", ArrayType(_struct(("alt", _S), ("token", _S)))),
+            ("dragon_types", ArrayType(_S)), ("light_alts", ArrayType(_S)), ("Bans", ArrayType(_S)), ("Picks", ArrayType(_S))))),
+        ("blue", _S), ("red", _S), ("tables", ArrayType(_ROWS)), ("game_label", _S)),
+    "champion_list": _schema(("labels", ArrayType(_S)), ("rows", _ROWS)),
 }
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the input has fewer partitions.
-
-    A large page store is read in many splits and is left as it is; a small
-    one (a single Parquet row group, a short list of pending pages) would put
-    the whole Python walk in one task.  Hash-partitioning on ``page_id`` is
-    deterministic, so a recomputed task after a lost executor sees the same
-    pages.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    narrow = pages.select("page_id", "body", "url", "params")
-    if narrow.rdd.getNumPartitions() < cores:
-        return narrow.repartition(cores, "page_id")
-    return narrow
-
-
 def walk(pages: DataFrame, walker: str) -> DataFrame:
     """Run one HTML walker over ``pages``; rows carry ``page_id``."""
     schema = WALK_SCHEMAS[walker]
     fn = html_walk.arrow_batches(walker, to_arrow_schema(schema))
-    return spread(pages).mapInArrow(fn, schema)
+    return pages.select("page_id", "body", "url", "params").mapInArrow(fn, schema)
 
 
 def _counted(pages: DataFrame, kind: str) -> DataFrame:
@@ -264,7 +252,7 @@ def extract_team_games(pages: DataFrame) -> DataFrame:
 
 def team_game_rows(game_pages: DataFrame) -> DataFrame:
     """Team side rows of the given (successful) game pages."""
-    rows = walk(game_pages, "game_sides")
+    rows = walk(game_pages, "game").select("page_id", "url", F.explode("teams").alias("t")).select("page_id", "url", "t.*")
     result = F.when(F.coalesce(F.col("header_rest"), F.lit("")).contains("WIN"), "WIN").otherwise("LOSS")
     return rows.select(
         "page_id", F.col("url").alias("game_url"), "team", result.alias("result"),
@@ -273,7 +261,7 @@ def team_game_rows(game_pages: DataFrame) -> DataFrame:
         _stat("Gold", False).alias("gold"),
         F.exists("light_alts", lambda a: a.contains("Blood")).alias("first_blood"),
         F.exists("light_alts", lambda a: a.contains("Tower")).alias("first_tower"),
-        "dragon_types", "bans", "picks")
+        "dragon_types", F.col("Bans").alias("bans"), F.col("Picks").alias("picks"))
 
 
 # -- game pages: player lines -----------------------------------------------
@@ -283,9 +271,30 @@ def extract_player_games(pages: DataFrame) -> DataFrame:
     return player_game_rows(_counted(pages, "game"))
 
 
+def player_lines(game_pages: DataFrame) -> DataFrame:
+    """Texts of the player lines of game pages that have two player tables, blue first."""
+    tables = walk(game_pages, "game").filter(F.size("tables") >= 2) \
+        .select("page_id", "url", "game_label", "blue", "red", F.posexplode(F.slice("tables", 1, 2)).alias("red_side", "rows"))
+    blue = F.col("red_side") == 0
+    lines = tables.select(
+        "page_id", "url", "game_label", F.when(blue, "blue").otherwise("red").alias("team_side"),
+        F.coalesce(F.when(blue, F.col("blue")).otherwise(F.col("red")), F.lit("")).alias("team"),
+        F.posexplode("rows").alias("place", "row")).filter(F.size("row.cells") >= 4)
+
+    def link(kind):
+        return F.get(F.filter("row.links", lambda a: a["href"].contains(kind)), 0)
+
+    champion = link("champion-stats")
+    return lines.select(
+        "page_id", "url", "team_side", (F.col("place") + 1).alias("line"), "team", "game_label",
+        F.when(champion.isNotNull(), F.replace(F.coalesce(champion["title"], F.lit("")), F.lit(" stats"), F.lit(""))).alias("champion"),
+        link("player-stats")["text"].alias("player_name"),
+        F.element_at("row.cells", -2).alias("kda_text"), F.element_at("row.cells", -1).alias("cs_text"))
+
+
 def player_game_rows(game_pages: DataFrame) -> DataFrame:
     """Player line rows of the given (successful) game pages."""
-    rows = walk(game_pages, "game_players")
+    rows = player_lines(game_pages)
     s = C.parse_scoreline("kda_text", "cs_text", "game_label")
     return rows.select(
         "page_id", F.col("url").alias("game_url"), "team_side", "line",
@@ -299,10 +308,13 @@ def player_game_rows(game_pages: DataFrame) -> DataFrame:
 def extract_role_picks(pages: DataFrame) -> DataFrame:
     """Champion pick counts per role from each role-filtered champion list page."""
     p = _counted(pages, "champions")
-    rows = walk(p, "champion_list")
-    picks = F.trim("pick_text")
+    rows = walk(p, "champion_list") \
+        .withColumn("column", F.array_position(F.transform("labels", lambda x: x.contains("Pick")), True).cast("int")) \
+        .filter("column > 0").select("page_id", "params", "column", F.posexplode("rows").alias("place", "row")) \
+        .filter((F.size("row.cells") >= F.col("column")) & (F.size("row.links") > 0))
+    picks = F.trim(F.get("row.cells", F.col("column") - 1))
     picks = F.coalesce(F.when(picks.rlike(r"^[+-]?[0-9]+\z"), picks.try_cast("int")), F.lit(0))
-    return rows.select("page_id", "row_number", F.trim("champion").alias("champion"),
+    return rows.select("page_id", (F.col("place") + 1).alias("row_number"), F.trim(F.get("row.links", 0)["text"]).alias("champion"),
                        F.col("params")["role"].alias("role"), picks.alias("picks"))
 
 

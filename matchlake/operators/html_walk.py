@@ -58,13 +58,12 @@ class Element:
     def child_elements(self):
         return [c for c in self.children if isinstance(c, Element)]
 
-    def has_ancestor(self, tag, classes=(), stop=None) -> bool:
+    def within(self, tag, classes=()):
+        """The nearest element around this one that fits, or None."""
         node = self.parent
-        while node is not None and node is not stop:
-            if node.is_(tag, classes):
-                return True
+        while node is not None and not node.is_(tag, classes):
             node = node.parent
-        return False
+        return node
 
     # -- text --------------------------------------------------------------
     def strings(self, skip=None):
@@ -126,6 +125,10 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` is a comment, as it is to browsers."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
@@ -144,7 +147,7 @@ def parse(body: str) -> Element:
 def walk_seasons(body):
     """Season selector: the onclick text of every link under ``li.season-link``."""
     doc = parse(body)
-    links = [a for a in doc.find_all("a") if a.has_ancestor("li", ("season-link",))]
+    links = [a for a in doc.find_all("a") if a.within("li", ("season-link",))]
     return [{"idx": i, "onclick": a.attr("onclick")} for i, a in enumerate(links, 1)]
 
 
@@ -222,117 +225,76 @@ def walk_match_page(body):
     """Match page: hrefs of the game menu's links, in document order."""
     doc = parse(body)
     hrefs = [a.attr("href") or "" for a in doc.find_all("a")
-             if a.has_ancestor("li", ("game-menu-button",))]
+             if a.within("li", ("game-menu-button",))]
     return [{"hrefs": hrefs}]
 
 
-_STAT_ALTS = ("Kills", "Towers", "Dragons", "Nashor", "Gold")
+def table_rows(table):
+    """Every row of a table: its cells' texts, and the links of its first cell."""
+    rows = []
+    for tr in table.find_all("tr"):
+        cells = tr.find_all("td")
+        links = cells[0].find_all("a") if cells else []
+        rows.append({"cells": [c.text_each() for c in cells],
+                     "links": [{"href": a.attr("href"), "title": a.attr("title"), "text": a.text()} for a in links]})
+    return rows
 
 
-def walk_game_sides(body):
-    """Game page, team blocks: header, score boxes, dragons, flags, bans and picks."""
-    doc = parse(body)
-    sides = []
-    for holder in doc.find_all("div", ("row", "rowbreak")):
-        for side in holder.child_elements():
-            if not side.is_("div", ("col-12", "col-sm-6")):
-                continue
-            header = side.find("div", ("blue-line-header",)) or side.find("div", ("red-line-header",))
-            if header is None:
-                continue
-            stats_row = next((d for d in side.find_all("div", ("row",))
-                              if "min-height" in (d.attr("style") or "")), None)
-            if stats_row is None:
-                continue
-            link = header.find("a")
-            stats = []
-            for span in stats_row.find_all("span", ("score-box",)):
-                img = span.find("img")
-                if img is None:
-                    continue
-                tokens = span.text().split()
-                stats.append({"alt": img.attr("alt") or "",
-                              "token": tokens[-1] if tokens else None})
-            lists = {"Bans": [], "Picks": []}
-            for row in side.find_all("div", ("row",)):
-                label = row.find("div", ("col-2",))
-                if label is None:
-                    continue
-                name = label.text_each()
-                if name in lists:
-                    lists[name] = [img.attr("alt") for img in row.find_all("img", ("champion_icon_medium",))
-                                   if img.attr("alt") and img.has_ancestor("div", ("col-10",), stop=row.parent)]
-            sides.append({
-                "side_no": len(sides) + 1,
-                "side": "blue" if header.has_class("blue-line-header") else "red",
-                "team": link.text_each() if link is not None else None,
-                "header_rest": header.text(skip=link),
-                "stats": stats,
-                "dragon_types": [i.attr("alt") for i in stats_row.find_all("img", ("champion_icon_XS",))
-                                 if i.attr("alt")],
-                "light_alts": [i.attr("alt") or "" for i in side.find_all("img", ("champion_icon_light",))],
-                "bans": lists["Bans"],
-                "picks": lists["Picks"],
-            })
-    return sides
-
-
-def walk_game_players(body):
-    """Game page, player tables: the first is blue, the second red; needs both."""
-    doc = parse(body)
-    tables = doc.find_all("table", ("playersInfosLine",))
-    if len(tables) < 2:
-        return []
+HEADERS = {"blue": "blue-line-header", "red": "red-line-header"}
 
-    def header_team(cls):
-        header = next((d for d in doc.find_all("div", (cls,)) if d.find("a") is not None), None)
-        return header.find("a").text_each() if header is not None else ""
 
-    teams = {"blue": header_team("blue-line-header"), "red": header_team("red-line-header")}
-    active = next((a for a in doc.find_all("a") if a.has_ancestor("li", ("game-menu-button-active",))), None)
-    label = active.text_each() if active is not None else None
-    rows = []
-    for side, table in zip(("blue", "red"), tables[:2]):
-        for line, tr in enumerate(table.find_all("tr"), 1):
-            cells = tr.find_all("td")
-            if len(cells) < 4:
-                continue
-            links = cells[0].find_all("a")
-            champ = next((a for a in links if "champion-stats" in (a.attr("href") or "")), None)
-            player = next((a for a in links if "player-stats" in (a.attr("href") or "")), None)
-            rows.append({
-                "team_side": side, "line": line, "team": teams[side], "game_label": label,
-                "champion": (champ.attr("title") or "").replace(" stats", "") if champ is not None else None,
-                "player_name": player.text_each() if player is not None else None,
-                "kda_text": cells[-2].text_each(), "cs_text": cells[-1].text_each(),
-            })
-    return rows
+def _team_block(block):
+    """What a team's block shows; an image's meaning follows from what stands around it."""
+    header = next((e for e in block.find_all("div") if any(map(e.has_class, HEADERS.values()))), None)
+    scores = next((e for e in block.find_all("div", ("row",)) if "min-height" in (e.attr("style") or "")), None)
+    if header is None or scores is None:
+        return None
+    name = header.find("a")
+    team = {"team": name.text_each() if name is not None else None, "header_rest": header.text(skip=name),
+            "stats": [], "dragon_types": [], "light_alts": [], "Bans": [], "Picks": []}
+    for img in scores.find_all("img"):
+        box = img.within("span", ("score-box",))
+        if box is not None:
+            team["stats"].append({"alt": img.attr("alt"), "token": (box.text().split() or [None])[-1]})
+        if img.has_class("champion_icon_XS") and img.attr("alt"):
+            team["dragon_types"].append(img.attr("alt"))
+    for img in block.find_all("img"):
+        if img.has_class("champion_icon_light"):
+            team["light_alts"].append(img.attr("alt"))
+        elif img.has_class("champion_icon_medium") and img.attr("alt"):
+            area = img.within("div", ("col-10",))
+            row = area and area.within("div", ("row",))
+            label = row and row.find("div", ("col-2",))
+            if label and label.text_each() in ("Bans", "Picks"):
+                team[label.text_each()].append(img.attr("alt"))
+    return team
+
+
+def walk_game(body):
+    """Game page, read once: both teams' blocks, names and player tables, and the game's label."""
+    page = {"teams": [], "blue": None, "red": None, "tables": [], "game_label": None}
+    for e in parse(body).descendants():
+        if e.is_("table", ("playersInfosLine",)):
+            page["tables"].append(table_rows(e))
+        elif e.is_("div", ("col-12", "col-sm-6")) and e.parent.is_("div", ("row", "rowbreak")):
+            team = _team_block(e)
+            if team is not None:
+                page["teams"].append(team)
+        elif e.tag == "a":
+            for side, header in HEADERS.items():
+                if page[side] is None and e.within("div", (header,)):
+                    page[side] = e.text_each()
+            if page["game_label"] is None and e.within("li", ("game-menu-button-active",)):
+                page["game_label"] = e.text_each()
+    return [page]
 
 
 def walk_champion_list(body):
-    """Role-filtered champion list: the pick column and each row's name and pick text."""
-    doc = parse(body)
-    table = doc.find("table", ("table_list",))
+    """Champion list: header labels and rows of the first table."""
+    table = parse(body).find("table", ("table_list",))
     if table is None:
         return []
-    trs = table.find_all("tr")
-    if not trs:
-        return []
-    labels = [th.text_each() for th in trs[0].find_all("th")]
-    pick_col = next((i for i, label in enumerate(labels) if "Pick" in label), None)
-    if pick_col is None:
-        return []
-    rows = []
-    for number, tr in enumerate(trs[1:], 2):
-        cells = tr.find_all("td")
-        if len(cells) <= pick_col:
-            continue
-        link = cells[0].find("a")
-        if link is None:
-            continue
-        rows.append({"row_number": number, "champion": link.text(),
-                     "pick_text": cells[pick_col].text_each()})
-    return rows
+    return [{"labels": [th.text_each() for th in table.find_all("th")], "rows": table_rows(table)}]
 
 
 WALKERS = {
@@ -342,8 +304,7 @@ WALKERS = {
     "team_list": walk_team_list,
     "match_list": walk_match_list,
     "match_page": walk_match_page,
-    "game_sides": walk_game_sides,
-    "game_players": walk_game_players,
+    "game": walk_game,
     "champion_list": walk_champion_list,
 }
 
@@ -353,8 +314,8 @@ def arrow_batches(name, arrow_schema):
 
     Input batches hold ``page_id, body, url, params``; each output row carries
     its page's ``page_id``, ``url`` and ``params``, so no join back to the
-    page table is needed.  A page the parser cannot
-    read yields no rows, as a page without the expected markup does.
+    page table is needed.  A page
+    without the expected markup yields no rows; an error fails the task.
     """
     walk = WALKERS[name]
 
@@ -370,11 +331,7 @@ def arrow_batches(name, arrow_schema):
             for page_id, body, url, param in zip(ids, bodies, urls, params):
                 if not body:
                     continue
-                try:
-                    rows = walk(body)
-                except (ValueError, AssertionError, IndexError):
-                    rows = []
-                for row in rows:
+                for row in walk(body):
                     row["page_id"] = page_id
                     row["url"] = url
                     row["params"] = param

@@ -155,7 +155,7 @@ def stats_worklist(pages: DataFrame, base_url: str = X.SITE) -> DataFrame:
         .select(F.lit("players").alias("kind"), "season", "split",
                 F.lit(None).cast("string").alias("role"), url("players/list").alias("url"))
     teams = lists.select(F.explode(F.array(*[F.lit(s) for s in TEAM_SPLITS])).alias("split"),
-                         F.slice("seasons", 4, 1 << 20).alias("later")) \
+                         F.filter("seasons", lambda _, i: i >= 3).alias("later")) \
         .select("split", F.explode("later").alias("season")) \
         .select(F.lit("teams").alias("kind"), "season", "split",
                 F.lit(None).cast("string").alias("role"), url("teams/list").alias("url"))

@@ -1,5 +1,6 @@
 """The HTML walk on hand-written pages, malformed ones included (no Spark)."""
 
+from matchlake.operators import extract as X
 from matchlake.operators import html_walk as W
 
 
@@ -57,45 +58,44 @@ def test_game_side_result_ignores_team_name():
             "<img class='champion_icon_medium' alt='Ahri'></div></div></div>")
     body = ("<div class='row rowbreak'>" + side.format(cls="blue-line-header", team="KWIN TWINS", res="LOSS")
             + side.format(cls="red-line-header", team="B", res="WIN") + "</div>")
-    sides = W.walk_game_sides(body)
+    sides = W.walk_game(body)[0]["teams"]
     assert [s["team"] for s in sides] == ["KWIN TWINS", "B"]
     assert ["WIN" in s["header_rest"] for s in sides] == [False, True]
     assert sides[0]["stats"] == [{"alt": "Kills", "token": "12"}, {"alt": "Team Gold", "token": "61.2k"}]
-    assert sides[0]["bans"] == ["Zed"] and sides[0]["picks"] == ["Ahri"]
+    assert sides[0]["Bans"] == ["Zed"] and sides[0]["Picks"] == ["Ahri"]
     assert sides[0]["dragon_types"] == ["Ocean"] and sides[0]["light_alts"] == ["First Blood"]
 
 
 def test_side_without_stats_row_gives_nothing():
     body = "<div class='row rowbreak'><div class='col-12 col-sm-6'><div class='blue-line-header'><a>A</a></div></div></div>"
-    assert W.walk_game_sides(body) == []
+    assert W.walk_game(body)[0]["teams"] == []
 
 
-def test_player_tables_need_both_sides():
-    row = ("<tr><td><a href='../champion-stats/1/' title='Ahri stats'><img></a>"
-           "<a href='../player-stats/2/'>Ana</a></td><td>18</td><td>3/0/4</td><td>200 CS</td></tr>")
-    table = f"<table class='playersInfosLine'><tr><th>P</th></tr>{row}</table>"
-    head = ("<ul><li class='game-menu-button-active'><a>Game 2</a></li></ul>"
-            "<div class='blue-line-header'><a>A</a></div><div class='red-line-header'><a>B</a></div>")
-    assert W.walk_game_players(head + table) == []
-    rows = W.walk_game_players(head + table + table.replace("Ana", "Bo"))
-    assert [(r["team_side"], r["line"], r["team"], r["player_name"], r["champion"]) for r in rows] == \
-        [("blue", 2, "A", "Ana", "Ahri"), ("red", 2, "B", "Bo", "Ahri")]
-    assert rows[0]["game_label"] == "Game 2" and rows[0]["kda_text"] == "3/0/4"
+def _pages(spark, kind, *bodies):
+    rows = [(i, "u", kind, {"role": "TOP"}, 200, b) for i, b in enumerate(bodies, 1)]
+    return spark.createDataFrame(rows, "page_id long, url string, kind string, params map<string,string>, status int, body string")
 
 
-def test_player_line_without_links():
-    table = "<table class='playersInfosLine'><tr><td>x</td><td>1</td><td>bad</td><td>CS</td></tr></table>"
-    rows = W.walk_game_players(table * 2)
-    assert rows[0]["player_name"] is None and rows[0]["champion"] is None
+def test_player_tables_need_both_sides(spark):
+    row = ("<tr><td><a href='../champion-stats/1/' title='Ahri stats'><img></a>"
+           "<a href='../player-stats/2/'>Ana</a><td>18</td><td>3/0/4</td><td>200 CS</td></tr>")
+    table = f"<table class='playersInfosLine'><tr><th>P</th></tr>{row}<tr><td>x<td>1<td>bad<td>CS</tr></table>"
+    head = ("<![foo[ x ]]><ul><li class='game-menu-button-active'><a>Game 2</a></li></ul>"
+            "<div class='blue-line-header'><a>A</a></div><div class='red-line-header'><a>B</a></div>")
+    pages = _pages(spark, "game", head + table, head + table + table.replace("Ana", "Bo"), "")
+    got = sorted(map(tuple, X.extract_player_games(pages).collect()), key=str)
+    assert got == [
+        (2, "u", "blue", 2, 2, "Ana", "A", "Ahri", 3, 0, 4, 200), (2, "u", "blue", 3, 2, None, "A", None, 0, 0, 0, 0),
+        (2, "u", "red", 2, 2, "Bo", "B", "Ahri", 3, 0, 4, 200), (2, "u", "red", 3, 2, None, "B", None, 0, 0, 0, 0)]
 
 
-def test_champion_list_pick_column():
+def test_champion_list_pick_column(spark):
     body = ("<table class='table_list'><tr><th>Champion</th><th>Picks</th></tr>"
             "<tr><td><a> Nyolt &amp; Sab </a></td><td>12</td></tr><tr><td>no link</td><td>3</td></tr>"
-            "<tr><td><a>Short</a></td></tr></table>")
-    rows = W.walk_champion_list(body)
-    assert rows == [{"row_number": 2, "champion": "Nyolt & Sab", "pick_text": "12"}]
-    assert W.walk_champion_list("<table class='table_list'><tr><th>Bans</th></tr></table>") == []
+            "<tr><td><a>Short</a></td></tr><tr><td><a>Zed</a></td><td>-</td></tr></table>")
+    pages = _pages(spark, "champions", body, "<table class='table_list'><tr><th>Bans</th></tr></table>")
+    assert sorted(map(tuple, X.extract_role_picks(pages).collect())) == \
+        [(1, 2, "Nyolt & Sab", "TOP", 12), (1, 5, "Zed", "TOP", 0)]
 
 
 def test_nested_table_rows_are_descendants():
