@@ -374,8 +374,7 @@ def load_champ_roles(spark, raw_dir):
 
 def _scrape(spark, raw_dir, name: str, build) -> DataFrame:
     lake = Lake(spark)
-    rows = build(Raw(spark, raw_dir).pages)
-    logged(lake, f"scrape_{name}", lambda: lake.overwrite(rows, "raw", name))
+    logged(lake, f"scrape_{name}", lambda: lake.overwrite(build(Raw(spark, raw_dir).pages), "raw", name))
     return lake.read("raw", name)
 
 
@@ -401,10 +400,10 @@ def dead_letters(spark, raw_dir):
     r = Raw(spark, raw_dir)
     lake = Lake(spark)
     entries = I.dead_letters(r.pages, r.typed("tournaments"))
-    written = lake.path("monitoring", "dead_letters_run")
     lake.overwrite(entries, "monitoring", "dead_letters_run")
-    lake.append_ledger(spark.read.parquet(written))
-    return spark.read.parquet(written)
+    written = lake.read("monitoring", "dead_letters_run")
+    lake.append_ledger(written)
+    return written
 
 
 def scrape_matches(spark, raw_dir):
@@ -414,9 +413,8 @@ def scrape_matches(spark, raw_dir):
 
 
 def scrape_matches_into(lake: Lake, pages: DataFrame, tournaments: DataFrame) -> DataFrame:
-    matches, failed = I.scrape_matches(pages, tournaments)
-
     def run():
+        matches, failed = I.scrape_matches(pages, tournaments)
         count = lake.overwrite(matches, "raw", "matches")
         n_failed = lake.append_ledger(failed)
         if n_failed:
@@ -439,11 +437,9 @@ def ingest_new_games_into(lake: Lake, pages: DataFrame) -> DataFrame:
     and appended from there, so the appended rows and the returned rows are
     the same even if an executor is lost.
     """
-    games_raw = lake.read("raw", "games")
-    players_raw = lake.read("raw", "player_games")
-    teams, players = I.new_game_rows(pages, lake.read("raw", "matches"), games_raw, players_raw)
-
     def run():
+        teams, players = I.new_game_rows(
+            pages, lake.read("raw", "matches"), lake.read("raw", "games"), lake.read("raw", "player_games"))
         lake.overwrite(teams, "staging", "ingest_team_rows")
         lake.overwrite(players, "staging", "ingest_player_rows")
         n = lake.append(lake.read("staging", "ingest_team_rows"), "raw", "games")
@@ -456,10 +452,9 @@ def ingest_new_games_into(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def resume_interrupted_ingest_into(lake: Lake, pages: DataFrame) -> DataFrame:
     """Append player rows of listed games that have team rows but no player rows."""
-    rows = I.interrupted_player_rows(pages, lake.read("raw", "matches"), lake.read("raw", "games"),
-                                     lake.read("raw", "player_games"))
-
     def run():
+        rows = I.interrupted_player_rows(pages, lake.read("raw", "matches"), lake.read("raw", "games"),
+                                         lake.read("raw", "player_games"))
         lake.overwrite(rows, "staging", "resumed_player_rows")
         return lake.append(lake.read("staging", "resumed_player_rows"), "raw", "player_games")
 
@@ -469,9 +464,8 @@ def resume_interrupted_ingest_into(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def retry_failed_matches_into(lake: Lake, pages: DataFrame) -> DataFrame:
     """Replay un-retried match-list failures once; returns the appended match rows."""
-    recovered, marks = I.replay_failed(lake.ledger(), pages)
-
     def run():
+        recovered, marks = I.replay_failed(lake.ledger(), pages)
         lake.overwrite(recovered, "staging", "recovered_matches")
         lake.overwrite(marks, "staging", "retried_marks")
         n = lake.append(lake.read("staging", "recovered_matches"), "raw", "matches")
@@ -495,12 +489,8 @@ def build_marts_into(lake: Lake, raw: Raw) -> DataFrame:
     spark = lake.spark
     built = []
 
-    def table(df, layer, name, partition_by=None):
-        if partition_by:
-            obs_rows = logged(lake, f"build_{layer}_{name}", lambda: _overwrite_partitioned(
-                lake, df, layer, name, partition_by))
-        else:
-            obs_rows = logged(lake, f"build_{layer}_{name}", lambda: lake.overwrite(df, layer, name))
+    def table(df, layer, name, partition_by=()):
+        obs_rows = logged(lake, f"build_{layer}_{name}", lambda: lake.overwrite(df, layer, name, partition_by))
         out = lake.read(layer, name)
         out.createOrReplaceTempView(f"{layer}_{name}")
         built.append((layer, name, "table", obs_rows))
@@ -516,7 +506,7 @@ def build_marts_into(lake: Lake, raw: Raw) -> DataFrame:
         view(L.staging_view(typed[n], n), "staging", n)
     enriched = table(M.player_games_enriched(typed["player_games"], typed["matches"],
                                              typed["tournaments"]),
-                     "intermediate", "player_games_enriched", partition_by="season")
+                     "intermediate", "player_games_enriched", partition_by=("season",))
     picks = table(M.draft_picks(typed["games"]), "marts", "draft_picks")
     bans = table(M.draft_bans(typed["games"]), "marts", "draft_bans")
     view(M.current_rosters(enriched), "intermediate", "current_rosters")
@@ -536,15 +526,6 @@ def build_marts_into(lake: Lake, raw: Raw) -> DataFrame:
     return spark.createDataFrame(built, "layer string, name string, kind string, rows long")
 
 
-def _overwrite_partitioned(lake: Lake, df: DataFrame, layer: str, name: str, column: str) -> int:
-    from pyspark.sql import Observation
-
-    obs = Observation(f"rows_{layer}_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-        .partitionBy(column).parquet(lake.path(layer, name))
-    return int(obs.get["rows"])
-
-
 def build_marts(spark, raw_dir):
     """Full rebuild of every layer from the landed raw tables."""
     return build_marts_into(Lake(spark), Raw(spark, raw_dir))

@@ -3,14 +3,18 @@
 A lake is a folder with one sub-folder per layer (``raw``, ``typed``,
 ``staging``, ``intermediate``, ``dims``, ``marts``, ``monitoring``) and one
 Parquet folder per table.  Writes go through Spark's commit protocol, so a
-lost executor's task is simply retried.  Overwrites are full refreshes and
-never target a path the same plan reads.  Appends may add columns; readers
-merge the schemas.  Monitoring tables are append-only.
+lost executor's task is simply retried.  Every refresh writes a new version
+folder; a version counts once Spark has marked it complete, and readers of an
+earlier one keep their files.  Old versions stay until an operator removes
+them.  Appends go to the current version and may add columns; readers of
+appended layers merge the schemas.  Monitoring tables are append-only.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +38,16 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` that a finished write has marked, oldest first."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+#: Layers whose tables grow by appends.
+APPENDED = ("raw", "monitoring")
 
 
 class Lake:
@@ -51,39 +60,44 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def current(self, layer: str, name: str) -> str | None:
+        """The folder of a table's latest complete version."""
+        return next(reversed(_complete_versions(self.spark, self.path(layer, name))), None)
+
+    def _next_version(self, layer: str, name: str) -> str:
+        return f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def exists(self, layer: str, name: str) -> bool:
-        return _exists(self.spark, self.path(layer, name))
+        return self.current(layer, name) is not None
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table; before its first write, an empty table of ``schema``."""
-        if not self.exists(layer, name):
+        version = self.current(layer, name)
+        if version is None:
             if schema is None:
                 raise FileNotFoundError(self.path(layer, name))
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name))
+        return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(version)
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> int:
+        """Full refresh; returns the written row count, observed during the write.
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> int:
-        """Full refresh; returns the written row count, observed during the write."""
+        Rows of a partition are brought together first; Spark splits large ones.
+        """
         obs = Observation(f"rows_{layer}_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .parquet(self.path(layer, name))
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            rows = rows.hint("rebalance", *map(F.col, partition_by))
+        rows.write.partitionBy(*partition_by).parquet(self._next_version(layer, name))
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
         """Append rows; new columns widen the table.  Returns the appended count."""
         obs = Observation(f"appended_{layer}_{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append") \
-            .parquet(self.path(layer, name))
+            .parquet(self.current(layer, name) or self._next_version(layer, name))
         return int(obs.get["rows"])
 
-    def publish(self, df: DataFrame, layer: str, name: str, kind: str = "view") -> DataFrame:
-        """Expose a model as ``<layer>_<name>``: a table is written first, a view is lazy."""
-        if kind == "table":
-            self.overwrite(df, layer, name)
-            df = self.read(layer, name)
-        df.createOrReplaceTempView(f"{layer}_{name}")
-        return df
-
     # -- monitoring --------------------------------------------------------
     def log_run(self, pipeline: str, status: str, records: int | None = None,
                 error: BaseException | str | None = None) -> None:
