@@ -251,8 +251,8 @@ def stats_worklist(spark, raw_dir):
 
 
 def champion_roles(spark, raw_dir):
-    """Primary and secondary role per champion from the stored champion pages."""
-    return M.champion_roles(X.extract_role_picks(Raw(spark, raw_dir).pages))
+    """Primary and secondary role per champion from all stored champion pages; replaces the raw table."""
+    return _scrape(spark, raw_dir, "champ_roles", lambda pages: M.champion_roles(X.extract_role_picks(pages)))
 
 
 # -- models ------------------------------------------------------------------------
