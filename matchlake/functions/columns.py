@@ -8,6 +8,7 @@ session's ANSI setting.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -22,6 +23,10 @@ INT_PATTERN = r"^-?[0-9]+\z"
 FLOAT_PATTERN = r"^-?[0-9]+\.?[0-9]*\z"
 #: Calendar date text.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+#: One quoted list item; a backslash takes the next character with it.
+_ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+#: A whole list of quoted items.
+LIST_PATTERN = rf"(?s)^\s*\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*+)?\s*\]\s*\z"
 
 
 def _col(c) -> Column:
@@ -111,13 +116,12 @@ def parse_list(c) -> Column:
     ``[]`` is empty; NULL, ``""``, ``None`` and unparsable text give NULL.
     """
     c = _col(c)
-    json_text = F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
-    parsed = F.from_json(
+    json_text = F.regexp_replace(F.when(c.rlike(LIST_PATTERN), c), r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    return F.from_json(
         json_text, "array<string>",
         {"allowSingleQuotes": "true",
          "allowBackslashEscapingAnyCharacter": "true",
          "mode": "PERMISSIVE"})
-    return F.when(F.trim(c).startswith("[") & F.trim(c).endswith("]"), parsed)
 
 
 def list_text(c) -> Column:
@@ -155,7 +159,8 @@ def best_of(score) -> Column:
     """
     parts = F.transform(F.split(_col(score), "-"), lambda p: F.trim(p))
     numbers = F.transform(parts, lambda p: p.try_cast("int"))
-    valid = (F.size(parts) == 2) & F.forall(parts, lambda p: p.rlike(r"^\+?[0-9]+\z"))
+    valid = (F.size(parts) == 2) & F.forall(parts, lambda p: p.rlike(r"^\+?[0-9]+\z")) \
+        & F.forall(numbers, lambda n: n.isNotNull())
     return F.when(valid, F.try_subtract(F.try_multiply(F.array_max(numbers), F.lit(2)), F.lit(1)))
 
 
@@ -281,29 +286,42 @@ def mean_half_up(c, digits: int) -> Column:
     return half_up(F.sum(c), F.count(c), digits)
 
 
-#: Least common multiple of 1..16: a death count up to 16 divides it, so a
-#: ratio scaled by it is an exact integer.
-KDA_SCALE = 720720
+#: Parts that a fraction of a KDA ratio is counted in. Every death count up to
+#: 42 divides it; the next multiple would not fit 64 bits.
+KDA_PARTS = math.lcm(*range(1, 43))
+
+
+def kda_terms(kills, deaths, assists) -> tuple[Column, Column]:
+    """The whole part of a KDA ratio, NULL if an input is, and the fraction in ``KDA_PARTS``.
+
+    A line of more than 42 deaths is off by less than its deaths over ``KDA_PARTS``.
+    """
+    k, d, a = (_col(c).cast("long") for c in (kills, deaths, assists))
+    known = k.isNotNull() & d.isNotNull() & a.isNotNull()
+    whole = F.when(known, F.when(d == 0, k + a).otherwise(F.call_function("div", k + a, d)))
+    fraction = F.when(known & (d != 0), (k + a) % d * F.call_function("div", F.lit(KDA_PARTS), d)).otherwise(0)
+    return whole, fraction.cast("decimal(18,0)")
+
+
+def mean_of_terms(whole, fraction, count, digits: int = 2) -> Column:
+    """The mean of ``count`` KDA ratios from the sums of their terms, rounded half up."""
+    parts = F.lit(KDA_PARTS).cast("decimal(18,0)")
+    s = _col(whole).cast("decimal(20,0)") * parts + _col(fraction)
+    n = _col(count).cast("decimal(18,0)") * parts
+    scale = 10 ** digits
+    q = F.call_function("div", F.abs(s) * F.lit(2 * scale) + n, n * F.lit(2))
+    return F.when(n > 0, (F.signum(s) * q).cast("double") / F.lit(float(scale)))
 
 
 def mean_kda_half_up(kills, deaths, assists, digits: int = 2) -> Column:
     """Aggregate: mean of per-row KDA ratios, rounded half up to ``digits``.
 
-    Each ratio is scaled by ``KDA_SCALE`` into an integer, exact for up to 16
-    deaths and within 1/720720 beyond, so the sum does not depend on row order
+    The ratios are summed as integers, so the sum does not depend on row order
     and the rounding is decided on the exact mean rather than on binary
     floating point.  Rows with a NULL input are skipped.
     """
-    k, d, a = map(_col, (kills, deaths, assists))
-    total = (k + a).cast("long") * F.lit(KDA_SCALE)
-    scaled = F.when(k.isNotNull() & d.isNotNull() & a.isNotNull(),
-                    F.when(d == 0, total).otherwise(F.call_function("div", total, d.cast("long"))))
-    s = F.sum(scaled)
-    n = F.count(scaled).cast("long")
-    scale = 10 ** digits
-    q = F.call_function("div", F.abs(s) * F.lit(2 * scale) + n * F.lit(KDA_SCALE),
-                        n * F.lit(2 * KDA_SCALE))
-    return F.when(n > 0, (F.signum(s) * q).cast("double") / F.lit(float(scale)))
+    whole, fraction = kda_terms(kills, deaths, assists)
+    return mean_of_terms(F.sum(whole), F.sum(fraction), F.count(whole), digits)
 
 
 def surrogate_key(*cols) -> Column:

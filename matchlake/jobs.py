@@ -21,6 +21,7 @@ from matchlake.operators import extract as X
 from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
 from matchlake.plans import models as M
+from matchlake.plans import reports as R
 from matchlake.sources.tables import Lake, logged, read_raw
 
 
@@ -147,13 +148,13 @@ def kda_ratio(spark, raw_dir):
 
 
 def safe_rate(spark, raw_dir):
-    """Each team's win rate over its typed team-game rows, NULL without games."""
-    games = Raw(spark, raw_dir).typed("games")
-    per_team = games.groupBy("team").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.sum(F.when(F.col("result") == "WIN", 1).otherwise(0)).cast("long").alias("wins"))
-    return per_team.select("team", "games", "wins",
-                           C.safe_rate("wins", "games", 3).alias("win_rate"))
+    """Each team's win rate after drawing first blood, NULL for teams that never did."""
+    first = F.coalesce("first_blood", F.lit(False))
+    per_team = Raw(spark, raw_dir).typed("games").groupBy("team").agg(
+        F.count_if(first).alias("first_bloods"),
+        F.count_if(first & F.col("result").eqNullSafe("WIN")).alias("wins"))
+    return per_team.select("team", "first_bloods", "wins",
+                           C.safe_rate("wins", "first_bloods", 3).alias("win_rate"))
 
 
 def winner_loser(spark, raw_dir):
@@ -335,6 +336,33 @@ def team_season_stats(spark, raw_dir):
     return M.team_season_stats(Raw(spark, raw_dir).typed("teams"))
 
 
+def champion_meta_by_split(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return R.champion_meta_by_split(r.typed("games"), r.raw("matches"), r.typed("tournaments"))
+
+
+def champion_pairs(spark, raw_dir):
+    return R.champion_pairs(Raw(spark, raw_dir).typed("games"))
+
+
+def player_form(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return R.player_form(r.raw("player_games"), r.raw("matches"), r.raw("games"))
+
+
+def team_rosters_history(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return R.team_rosters_history(r.typed("player_games"), r.raw("matches"), r.typed("tournaments"))
+
+
+def tournament_standings(spark, raw_dir):
+    return R.tournament_standings(Raw(spark, raw_dir).raw("matches"))
+
+
+def win_factors(spark, raw_dir):
+    return R.win_factors(Raw(spark, raw_dir).typed("games"))
+
+
 # -- jobs that write into the lake ----------------------------------------------------
 
 def _load(spark, raw_dir, name: str) -> DataFrame:

@@ -129,11 +129,16 @@ def load_games(raw: DataFrame) -> DataFrame:
         C.json_map("extras").alias("extras"))
 
 
+def player_lines(raw: DataFrame) -> DataFrame:
+    """Raw player lines that name their game, player and team, none merged."""
+    return raw.withColumn("player_name", C.null_if_missing("player_name", ("", "None"))) \
+        .withColumn("champion", C.null_if_missing("champion", ("", "None"))) \
+        .filter(_present("game_url", "player_name", "team"))
+
+
 def load_player_games(raw: DataFrame) -> DataFrame:
     """Player lines keyed by game URL, game number, player and team."""
-    df = raw.withColumn("player_name", C.null_if_missing("player_name", ("", "None"))) \
-        .withColumn("champion", C.null_if_missing("champion", ("", "None"))) \
-        .filter(_present("game_url", "player_name", "team")) \
+    df = player_lines(raw) \
         .withColumn("game_number_key", C.clean_int("game_number")).drop("game_number")
     df = one_per_key(df, ["game_url", "game_number_key", "player_name", "team"])
     return df.select(

@@ -40,6 +40,15 @@ def _listed_games(matches: DataFrame, *cols) -> DataFrame:
     return matches.select(*cols, F.explode(F.array_distinct("game_urls")).alias("game_url"))
 
 
+def _listed_contexts(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Every listed game with its match's tournament, patch and date and the
+    tournament's season and region; the small tables meet before the games do."""
+    t = tournaments.select("tournament_name", "season", "region")
+    placed = matches.select("tournament", "patch", "date", "game_urls") \
+        .join(t, F.col("tournament") == F.col("tournament_name"), "left")
+    return _listed_games(placed, "tournament", "patch", "date", "season", "region")
+
+
 def _role_rank(c):
     rank = F.lit(len(ROLES))
     for i, role in reversed(list(enumerate(ROLES))):
@@ -57,10 +66,7 @@ def player_games_enriched(player_games: DataFrame, matches: DataFrame,
     A game listed by two matches, or a tournament name stored under two
     seasons or regions, yields one row per combination.
     """
-    listed = _listed_games(matches, "tournament", "patch", "date")
-    t = tournaments.select(F.col("tournament_name"), "season", "region")
-    return player_games.join(listed, "game_url", "left") \
-        .join(t, F.col("tournament") == F.col("tournament_name"), "left") \
+    return player_games.join(_listed_contexts(matches, tournaments), "game_url", "left") \
         .select("game_url", "game_number", "player_name", "team", "team_side", "champion",
                 "kills", "deaths", "assists", "cs", "tournament", "patch", "date",
                 "season", "region")
@@ -74,10 +80,7 @@ def game_contexts(player_games: DataFrame, matches: DataFrame,
     columns, but the joins run once per team-game instead of once per line.
     """
     teams = player_games.select("game_url", "team").distinct()
-    listed = _listed_games(matches, "tournament", "patch", "date")
-    t = tournaments.select("tournament_name", "season", "region")
-    return teams.join(listed, "game_url", "left") \
-        .join(t, F.col("tournament") == F.col("tournament_name"), "left") \
+    return teams.join(_listed_contexts(matches, tournaments), "game_url", "left") \
         .select("game_url", "team", "tournament", "patch", "date", "season", "region")
 
 
@@ -272,17 +275,25 @@ def champion_meta_from_events(games: DataFrame, enriched: DataFrame, events: Dat
     """``champion_meta`` over ``draft_events`` rows."""
     ctx = enriched.select("game_url", *CONTEXT).distinct()
     game_ctx = games.select("game_url").distinct().join(ctx, "game_url", "left")
-    totals = game_ctx.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("total"))
+    return draft_rates(events, game_ctx, CONTEXT).drop("total_games")
+
+
+def draft_rates(events: DataFrame, game_ctx: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """Picks, bans and their rates per champion and ``context`` of the games in ``game_ctx``.
+
+    ``game_ctx`` has one row per game and context; NULL is an ordinary value.
+    """
+    totals = game_ctx.groupBy(*context).agg(F.count(F.lit(1)).alias("total"))
     counts = events.join(game_ctx, "game_url") \
-        .groupBy("champion", *CONTEXT).agg(
+        .groupBy("champion", *context).agg(
             F.sum("is_pick").cast("long").alias("games_picked"),
             F.sum(1 - F.col("is_pick")).cast("long").alias("games_banned"),
             F.sum("win").cast("long").alias("wins"))
-    t = totals.select(*[F.col(c).alias(f"t_{c}") for c in CONTEXT], "total")
-    cond = [F.col(c).eqNullSafe(F.col(f"t_{c}")) for c in CONTEXT]
+    t = totals.select(*[F.col(c).alias(f"t_{c}") for c in context], "total")
+    cond = [F.col(c).eqNullSafe(F.col(f"t_{c}")) for c in context]
     out = counts.join(t, cond, "left")
     return out.select(
-        "champion", *CONTEXT, "games_picked", "games_banned",
+        "champion", *context, F.col("total").alias("total_games"), "games_picked", "games_banned",
         C.half_up("games_picked", "total", 3).alias("pick_rate"),
         C.half_up("games_banned", "total", 3).alias("ban_rate"),
         C.half_up(F.col("games_picked") + F.col("games_banned"), "total", 3).alias("presence_rate"),
@@ -308,11 +319,9 @@ def player_bans_against(enriched: DataFrame, dim: DataFrame, bans: DataFrame,
     """
     games = enriched.select("player_name", "team", "game_url", "season", "region") \
         .join(dim.select("player_name", F.col("position").alias("role")), "player_name").distinct()
-    opp = bans.select(F.col("game_url").alias("ban_game_url"), F.col("team").alias("ban_team"),
-                      F.col("champion").alias("banned_champion"))
-    pairs = games.join(opp, (F.col("game_url") == F.col("ban_game_url"))
-                       & (F.col("team") != F.col("ban_team"))) \
-        .join(role_pairs(champ_roles), ["banned_champion", "role"])
+    opp = bans.select("game_url", F.col("team").alias("ban_team"), F.col("champion").alias("banned_champion")) \
+        .join(role_pairs(champ_roles), "banned_champion")
+    pairs = games.join(opp, ["game_url", "role"]).filter(F.col("team") != F.col("ban_team"))
     counts = pairs.groupBy("player_name", "banned_champion", "season", "region") \
         .agg(F.count(F.lit(1)).alias("times_banned"))
     season_total = F.sum("times_banned").over(Window.partitionBy("player_name", "season"))

@@ -55,8 +55,13 @@ def test_url_id(spark):
 def test_parse_list(spark):
     # Names made up for the test.
     got = one(spark, C.parse_list, ["['Bru Eshak', \"Quo'Olt\"]", '["a","b"]', "[]", "None", "", None,
-                                    "['a\\xa0b']", "['broken'"])
-    assert got == [["Bru Eshak", "Quo'Olt"], ["a", "b"], [], None, None, None, ["a b"], None]
+                                    "['a\\xa0b']", "['broken'", "['a'] x]", "['a']]", "[1, 2]", "['a' 'b']"])
+    assert got == [["Bru Eshak", "Quo'Olt"], ["a", "b"], [], None, None, None, ["a b"], None, None, None, None, None]
+
+
+def test_parse_long_list(spark):
+    items = [f"name {i}" for i in range(20_000)]
+    assert one(spark, C.parse_list, [str(items)]) == [items]
 
 
 def test_list_text_round_trip(spark):
@@ -67,8 +72,8 @@ def test_list_text_round_trip(spark):
 
 
 def test_best_of(spark):
-    assert one(spark, C.best_of, ["2 - 1", "3 - 0", "1 - 1", "0 - 0", "FF - 1", "vs", None]) == \
-        [3, 5, 1, -1, None, None, None]
+    assert one(spark, C.best_of, ["2 - 1", "3 - 0", "1 - 1", "0 - 0", "FF - 1", "vs", None, "99999999999 - 1"]) == \
+        [3, 5, 1, -1, None, None, None, None]
 
 
 def test_parse_score(spark):
@@ -96,6 +101,12 @@ def test_half_up_is_exact(spark):
 def test_mean_kda(spark):
     df = spark.createDataFrame([(3, 0, 4), (1, 3, 1)], "k int, d int, a int")
     assert df.agg(C.mean_kda_half_up("k", "d", "a")).collect()[0][0] == 3.83
+    # (8/17 + 9/17) / 8 is 0.125, and (18/41 + 23/41) / 8 too.
+    for deaths, sums in ((17, (8, 9)), (41, (18, 23))):
+        rows = [(n, deaths, 0) for n in sums] + [(0, 0, 0)] * 6 + [(None, 1, 1)]
+        df = spark.createDataFrame(rows, "k int, d int, a int")
+        assert df.agg(C.mean_kda_half_up("k", "d", "a")).collect()[0][0] == 0.13
+    assert df.filter("k is null").agg(C.mean_kda_half_up("k", "d", "a")).collect()[0][0] is None
 
 
 def test_format_duration(spark):
