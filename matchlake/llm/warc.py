@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.shared import settled
+from matchlake.llm.shared import fresh_path, settled
 
 MAGIC = "WARC/1.0\r\n"
 LINE, BLANK = "\r\n", "\r\n\r\n"
@@ -40,12 +40,18 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of equal payloads of ``LEAST_REVISIT`` bytes or more, the one with the
     smallest ``page_id`` is stored; the others become revisit records that
     refer to it. A null page has an empty payload, a null url an empty one.
+
+    The digests of copied payloads are written first, so that Spark knows
+    their size: it broadcasts few of them, and shuffles payloads for many.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
                         payload.alias("payload"), _digest(payload).alias("digest"))
     copied = rows.filter(F.octet_length("payload") >= LEAST_REVISIT).groupBy("digest") \
         .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    known = fresh_path(pages.sparkSession, "copied-payloads")
+    copied.write.parquet(known)
+    copied = pages.sparkSession.read.parquet(known)
     again = F.col("page_id") != F.col("original")
     head = [
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
