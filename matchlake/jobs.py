@@ -13,11 +13,12 @@ and return what they wrote, read back from the lake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions import columns as C
 from matchlake.operators import extract as X
+from matchlake.plans import checks as K
 from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
 from matchlake.plans import models as M
@@ -350,6 +351,11 @@ def player_form(spark, raw_dir):
     return R.player_form(r.raw("player_games"), r.raw("matches"), r.raw("games"))
 
 
+def player_careers(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return R.player_careers(r.pages, r.raw("matches"))
+
+
 def team_rosters_history(spark, raw_dir):
     r = Raw(spark, raw_dir)
     return R.team_rosters_history(r.typed("player_games"), r.raw("matches"), r.typed("tournaments"))
@@ -454,6 +460,26 @@ def scrape_matches_into(lake: Lake, pages: DataFrame, tournaments: DataFrame) ->
     return lake.read("raw", "matches")
 
 
+def warehouse_checks(spark, raw_dir):
+    """How many items each check of the typed tables examined and failed; failed ones go to the quarantine table."""
+    r = Raw(spark, raw_dir)
+    return warehouse_checks_into(Lake(spark), r.raw("matches"), **{n: r.typed(n) for n in K.TABLES})
+
+
+def warehouse_checks_into(lake: Lake, raw_matches: DataFrame, **typed: DataFrame) -> DataFrame:
+    """Checks and their items are counted while the failed ones are written."""
+    seen = Observation("checks")
+    counts = [F.count_if((F.col("check") == c) & F.col(of)).alias(f"{c}_{of}") for c in K.CHECKS for of in ("checked", "failed")]
+
+    def run():
+        items = K.examined_items(raw_matches=raw_matches, **typed).withColumn("checked", F.lit(True)).observe(seen, *counts)
+        return lake.overwrite(items.filter("failed").select("check", "item"), "monitoring", "quarantine")
+
+    logged(lake, "warehouse_checks", run)
+    return lake.spark.createDataFrame([(c, seen.get[f"{c}_checked"], seen.get[f"{c}_failed"]) for c in K.CHECKS],
+                                      "check string, checked long, failed long")
+
+
 # -- incremental jobs over a lake's raw layer ---------------------------------------------
 
 def ingest_new_games_into(lake: Lake, pages: DataFrame) -> DataFrame:

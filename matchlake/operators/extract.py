@@ -288,7 +288,7 @@ def player_lines(game_pages: DataFrame) -> DataFrame:
     return lines.select(
         "page_id", "url", "team_side", (F.col("place") + 1).alias("line"), "team", "game_label",
         F.when(champion.isNotNull(), F.replace(F.coalesce(champion["title"], F.lit("")), F.lit(" stats"), F.lit(""))).alias("champion"),
-        link("player-stats")["text"].alias("player_name"),
+        link("player-stats")["text"].alias("player_name"), link("player-stats")["href"].alias("player_link"),
         F.element_at("row.cells", -2).alias("kda_text"), F.element_at("row.cells", -1).alias("cs_text"))
 
 
