@@ -1,6 +1,7 @@
 import random
+from importlib.resources import files
 
-from matchlake.llm.license_scan import FRAMES, NAMES, Scanner, scan_licenses
+from matchlake.llm.license_scan import FRAMES, NAMES, Scanner, scan_licenses, word_differences
 
 
 def test_every_notice_is_told_from_its_neighbours():
@@ -21,6 +22,40 @@ def test_wording_decides():
     assert [(x[0], x[4]) for x in found] == [("MIT", ["copyright", "2020", "jo", "doe"])]
 
 
+def test_licence_texts_count_without_their_titles():
+    scanner = Scanner()
+    texts = [f for f in files("matchlake.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    assert len(texts) == 12
+    for f in texts:
+        lines = f.read_text("utf-8").replace("COPYRIGHT HOLDERS", "people of Example Ltd").splitlines()
+        body = "\n".join(" * " + line for line in lines[3:])
+        found = scanner.scan(f"/*\n{body}\n */\nint main;\n{body}")
+        assert [x[0] for x in found] == [f.name.removesuffix(".txt")] * 2, f.name
+        assert len(found[0][4]) < 12
+    assert scanner.scan("The software is provided as is, without warranty of any kind, express or implied.") == []
+
+
+def test_notices_over_several_lines():
+    scanner = Scanner()
+    named = lambda text: [x[0] for x in scanner.scan(text)]
+    header = """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {}General Public License
+# as published by the Free Software Foundation; either version {}
+# of the License, or (at your option) any later version."""
+    assert named(header.format("", "2")) == ["GPL-2.0"] and named(header.format("", "3")) == ["GPL-3.0"]
+    assert named(header.format("Lesser ", "2.1")) == ["LGPL-2.1"] and named(header.format("Affero ", "3")) == ["AGPL-3.0"]
+    assert named(header.format("", "4")) == []
+    assert named("// SPDX-License-Identifier: MIT") == ["MIT"]
+    assert sorted(named("SPDX-License-Identifier: Apache-2.0 OR MIT")) == ["Apache-2.0", "MIT"]
+    assert named("Licensed under the Apache\n# License, Version 2.0") == ["Apache-2.0"]
+    assert named("Eine License mit Auflagen.") == named("Apache 2.0 serves pages.") == []
+
+
+def test_word_differences():
+    assert word_differences("a b c d e".split(), "x a b y d e z".split()) == (1, ["x", "y", "z"])
+    assert word_differences(["a"], ["b", "c"]) == (1, ["b", "c"])
+
+
 def test_tables(spark):
     rng = random.Random(7)
     filler = lambda: " ".join(rng.choice(["once", "upon", "a", "time"]) for _ in range(50))
