@@ -7,8 +7,16 @@ before it (a skip feature), and both together. A word depends on its class.
 
 Classes are few, so all contexts of the training corpus fit in counts of a
 fixed size, gathered from every training text. Gradients over these counts
-are computed in tasks and added up for each update. Word counts grow with the
-corpus and stay distributed: texts ask for the counts of their words.
+are computed in tasks and added up for each update.
+
+Features of the words themselves then refine this model: a word after the word
+two back, after the one before, and after both. Each of these three steps takes
+the distribution closest to the one so far in which every word seen in a
+context has its smoothed share there. Contexts don't overlap within a step, so
+this maximum-entropy solution has a closed form and needs no gradients.
+
+Words and their features grow with the corpus and stay distributed: parts of
+the texts ask for the counts that they need.
 """
 
 from __future__ import annotations
@@ -17,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +49,11 @@ PULL = 1.0
 #: Tasks that compute the gradient of an update. Their work and what they send have a fixed size.
 GRADIENT_TASKS = 4
 
+#: Bits of a word feature's key that tell the word. Those before them tell its context and grow with the corpus.
+WORD_BITS = 20
+#: What a word's count in a context loses to the model so far, and what that model counts for besides.
+DISCOUNT, STRENGTH = 0.75, 4.0
+
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 COUNTS = "bucket int, keys binary, counts binary, tokens long, words long, once long, mass array<long>, top_keys array<long>, top_counts array<long>"
@@ -62,11 +76,13 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _packed_counts(counts: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(counts.astype("<i8").tobytes())
+    """Counts by byte planes, as most are small."""
+    return zstandard.ZstdCompressor(level=1).compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unpacked_counts(blob: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), "<i8")
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view("<i8")
 
 
 def _count_words(buckets: int) -> Callable:
@@ -104,10 +120,11 @@ def classes(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def contexts(kinds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two tokens back."""
-    before = np.concatenate([[START], kinds[:-1]])
+    """The classes, or keys, one and two tokens back."""
+    start = np.array([START], kinds.dtype)
+    before = np.concatenate([start, kinds[:-1]])
     before[first[:-1]] = START
-    skipped = np.concatenate([[START], before[:-1]])
+    skipped = np.concatenate([start, before[:-1]])
     skipped[first[:-1]] = START
     return before, skipped
 
@@ -201,13 +218,96 @@ def _answer(key: tuple, asked: pa.Table, counted: pa.Table) -> pa.Table:
                     ["part", "keys", "counts"])
 
 
+def context_bits(n: int) -> int:
+    """Leading bits that tell the contexts of ``n`` training tokens apart, but for a few in a hundred."""
+    return min(n.bit_length() + 4, 64 - WORD_BITS)
+
+
+def word_features(keys: np.ndarray, first: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Keys of each word after the one two back, after the one before, and after both."""
+    before, skipped = contexts(keys, first)
+    word = mix(keys) >> np.uint64(64 - WORD_BITS) << np.uint64(64 - WORD_BITS - bits)
+    far = mix(skipped + np.uint64(1))
+    return [_context(c, bits) | word for c in (far, mix(before + np.uint64(2)), mix(far + before))]
+
+
+def _context(keys: np.ndarray, bits: int) -> np.ndarray:
+    return keys >> np.uint64(64 - bits) << np.uint64(64 - bits)
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with their total counts."""
+    if not keys:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    together, added = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(together, kind="stable")
+    together = together[order]
+    at = np.flatnonzero(np.diff(together, prepend=~together[:1]))
+    return together[at], np.add.reduceat(added[order], at)
+
+
+def _count_features(buckets: int, bits: int) -> Callable:
+    """Counts of a part's word features in its training texts; those of other texts only are asked for with 0."""
+    def run(key: tuple, docs: pa.Table) -> pa.Table:
+        found, counts = [], []
+        for learn in (True, False):
+            for keys, first in tokens(docs.filter(pc.equal(docs["learn"], learn))["text"].combine_chunks()):
+                for feature in word_features(keys, first, bits):
+                    distinct, n = np.unique(feature, return_counts=True)
+                    found.append(distinct)
+                    counts.append(n * learn)
+        keys, counts = _summed(found, counts)
+        rows = [(b, key[0].as_py(), pack(keys[s]), _packed_counts(counts[s])) for b, s in by_bucket(_context(keys, bits), buckets)]
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                        ["bucket", "part", "keys", "counts"])
+    return run
+
+
+def _context_starts(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where the keys of each context start."""
+    known = _context(keys, bits)
+    return np.flatnonzero(np.diff(known, prepend=~known[:1]))
+
+
+def _total_features(bits: int) -> Callable:
+    """For each part the counts of its features, then tokens and distinct words of their contexts, all in the order of its keys."""
+    def run(key: tuple, asked: pa.Table) -> pa.Table:
+        blobs = asked["keys"].to_pylist()
+        keys, counts = _summed([unpack(x) for x in blobs], [_unpacked_counts(x) for x in asked["counts"].to_pylist()])
+        starts = _context_starts(keys, bits)
+        tokens_in, words_in = np.add.reduceat(counts, starts), np.add.reduceat((counts > 0).astype(np.int64), starts)
+        rows = []
+        for part, blob in zip(asked["part"].to_pylist(), blobs):
+            own = unpack(blob)
+            at = np.searchsorted(keys, own)
+            context = np.searchsorted(starts, at[_context_starts(own, bits)], "right") - 1
+            rows.append((part, key[0].as_py(), _packed_counts(counts[at]), _packed_counts(np.concatenate([tokens_in[context], words_in[context]]))))
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                        ["part", "bucket", "counts", "contexts"])
+    return run
+
+
+def _shares(texts: pa.Array, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's feature keys, the share that each keeps for its word, and what its context leaves to the model so far."""
+    keys = np.unique(np.concatenate([np.unique(np.concatenate(word_features(k, first, bits))) for k, first in tokens(texts)]))
+    answers = answers.sort_by("bucket")
+    counts = np.concatenate([_unpacked_counts(x) for x in answers["counts"].to_pylist()])
+    totals = [_unpacked_counts(x).reshape(2, -1) for x in answers["contexts"].to_pylist()]
+    n, distinct = np.repeat(np.concatenate(totals, axis=1), np.diff(_context_starts(keys, bits), append=len(keys)), axis=1)
+    kept = np.maximum(counts - DISCOUNT, 0) / (n + STRENGTH)
+    return keys, kept.astype(np.float32), ((DISCOUNT * distinct + STRENGTH) / (n + STRENGTH)).astype(np.float32)
+
+
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int, v: int, new: float) -> Callable:
+def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int, v: int, new: float, bits: int) -> Callable:
     """``mass``: what the counts of a class's words, each and one, add up to; ``new``: the chance of an unknown word."""
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         table = np.stack([np.log10(chances(weights, b)) for b in range(CONTEXTS)])
+        features = answers.filter(pc.is_valid(answers["contexts"]))
+        answers = answers.filter(pc.is_null(answers["contexts"]))
+        feature_keys, kept, left = _shares(docs["text"].combine_chunks(), features, bits)
         blobs = [(unpack(k), _unpacked_counts(c)) for k, c in zip(answers["keys"].to_pylist(), answers["counts"].to_pylist())]
         known, counts = (np.concatenate([np.empty(0, t), *(b[i] for b in blobs)]) for i, t in enumerate((np.uint64, np.int64)))
         order = np.argsort(known)
@@ -219,7 +319,13 @@ def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int,
             kinds = classes(keys, frequent)
             plain = np.log10(count + 1)
             chance = table[(*contexts(kinds, first), kinds)] + plain - np.log10(mass[kinds]) + np.log10(1 - new)
-            for column, x in zip(columns[1:], (count > 0, plain - np.log10(n + v + 1), np.where(count > 0, chance, np.log10(new)))):
+            chance = 10 ** np.where(count > 0, chance, np.log10(new))
+            for feature in word_features(keys, first, bits):
+                # Sorted keys are looked up many times faster than random ones.
+                order, at = np.argsort(feature), np.empty(len(feature), np.int64)
+                at[order] = np.searchsorted(feature_keys, feature[order])
+                chance = kept[at] + left[at] * chance
+            for column, x in zip(columns[1:], (count > 0, plain - np.log10(n + v + 1), np.log10(chance))):
                 column.append(np.add.reduceat(x.astype(float), first[:-1]))
             columns[0].append(np.diff(first))
         total, seen, base, score = (np.concatenate(c) if c else np.empty(0) for c in columns)
@@ -264,10 +370,14 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     seen = settled(training.mapInArrow(_count_contexts(frequent), "before int, counts binary")
                    .groupBy("before").applyInArrow(_add_contexts, "before int, counts binary"))
-    scorer = _score(frequent, fit(seen), mass, n, v, (once + 1) / (n + 2))
-    dealt = texts.select(part_of("doc_id", parts).alias("part"), "doc_id", "text")
+    bits = context_bits(n)
+    scorer = _score(frequent, fit(seen), mass, n, v, (once + 1) / (n + 2), bits)
+    dealt = texts.select(part_of("doc_id", parts).alias("part"), "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learn"))
     asked = dealt.groupBy("part").applyInArrow(_ask(parts), "bucket int, part int, keys binary")
     answers = asked.groupBy("bucket").cogroup(counted.select("bucket", "keys", "counts").groupBy("bucket")) \
         .applyInArrow(_answer, "part int, keys binary, counts binary")
+    features = dealt.groupBy("part").applyInArrow(_count_features(parts, bits), "bucket int, part int, keys binary, counts binary") \
+        .groupBy("bucket").applyInArrow(_total_features(bits), "part int, bucket int, counts binary, contexts binary")
+    answers = answers.unionByName(features, allowMissingColumns=True)
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scorer, SCORES) \
         .withColumn("train_tokens", F.lit(n).cast("long"))

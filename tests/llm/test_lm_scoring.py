@@ -41,3 +41,19 @@ def test_odd_tables(spark):
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
     row = score_texts(df, F.lit(False)).head()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score < 0
+
+
+def test_the_order_of_rare_words_counts(spark):
+    # Invented words: all end alike, and each always follows the same one.
+    words = [f"{a}{b}{c}en" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    rng = random.Random(3)
+    rows = []
+    for i in range(900):
+        at = rng.randrange(len(words) - 6)
+        rows.append((i, " ".join(words[at:at + 6])))
+    ordered, swapped = words[100:106], [words[i] for i in (100, 102, 101, 104, 103, 105)]
+    rows += [(1000, " ".join(ordered)), (1001, " ".join(swapped))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(df, F.col("doc_id") < 1000).collect()}
+    assert math.isclose(got[1000].base_score, got[1001].base_score)
+    assert got[1000].score > got[1001].score + 3
