@@ -4,8 +4,8 @@ Words become symbols: insults and threats (with weights learned from labelled
 texts, for whole words and for stems), targets, negations and words of
 reported speech. Small transducers rewrite the symbols of a clause one after
 another: an insult that is negated, quoted or aimed at someone becomes a
-symbol of its own. They are composed into one machine, which reads each
-clause; what it puts out for whole clauses is weighed, not single words.
+symbol of its own. They are composed into one machine, which starts anew with
+each clause; the weights of what it puts out are added up over the text.
 """
 
 from __future__ import annotations
