@@ -33,7 +33,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _staying(docs, deduplicate(docs, f"corpus_digests_{uuid.uuid4().hex}").filter("kept"))
+    """One row of each text, also where a document was landed twice under the same id."""
+    staying = _staying(docs, deduplicate(docs, f"corpus_digests_{uuid.uuid4().hex}").filter("kept"))
+    return staying.withColumn("text_digest", F.sha2(F.col("text").cast("binary"), 256)) \
+        .dropDuplicates(["doc_id", "text_digest"]).drop("text_digest")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,9 @@ def test_stages_keep_clean_documents(spark, data_dir):
     result = corpus_pipeline.run(spark, folder)
     assert result.count() == counts[-1]
     assert result.filter("not exact or n_tokens = 0").count() == 0
+
+
+def test_a_document_landed_twice_stays_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == [1, 3]
