@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import toxicity
+from matchlake.llm.collocations import find_collocations
 from matchlake.llm.decontaminate import find_contamination
 from matchlake.llm.exact_dedup import deduplicate
 from matchlake.llm.license_scan import scan_licenses
@@ -95,3 +96,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by the models."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return find_collocations(table(spark, folder, "documents"), least=10, inside=50, top=2000)
