@@ -22,6 +22,7 @@ from matchlake.llm.sentencepiece_codec import encode_and_decode
 from matchlake.llm.shared import fresh_path
 from matchlake.llm.simhash import near_duplicates
 from matchlake.llm.substring_dedup import remove_repeats
+from matchlake.llm.suffix_dedup import remove_earlier_strings
 from matchlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from matchlake.llm.warc import archive_round_trip
 
@@ -101,3 +102,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of every language whose words belong together most."""
     return find_collocations(table(spark, folder, "documents"), least=10, inside=50, top=2000)
+
+
+def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in strings that an earlier one holds, and a digest of the rest."""
+    return remove_earlier_strings(table(spark, folder, "documents"), width=50).drop("kept_text")
