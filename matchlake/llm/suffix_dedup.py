@@ -12,8 +12,9 @@ meet those of other shards, and a shard finds what it is told by binary search.
 To send few keys, consecutive strings that share their smallest ``GRAM``-byte
 piece form a stretch. Shards first ask which pieces occur in other shards, then
 which whole stretches with such a piece do in an earlier document. Only where
-none does are the strings of the stretch asked for one by one. Between shards,
-strings are compared by 64-bit hashes.
+none does, and the piece also occurs in other stretches, are the strings of the
+stretch asked for one by one. Between shards, strings are compared by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -43,13 +44,15 @@ END = b"\xff"
 #: Suffixes compared side by side in Kasai's walk, and bytes hashed in one go.
 LANES, SLICE = 8192, 1 << 15
 
-#: What a bucket tells a shard about keys: others hold them, an earlier document does, or none does.
+#: What a bucket tells a shard about keys: other shards hold them, an earlier document does,
+#: or none does, but their piece has other stretches too.
 SHARED, EARLIER, FIRST = 0, 1, 2
 
-MESSAGE = "bucket int, shard int, keys binary, docs binary"
+MESSAGE = "bucket int, shard int, keys binary, docs binary, pieces binary"
 ANSWER = "shard int, told int, keys binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string"
-_message = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
+_message = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
+                      ("pieces", pa.binary())])
 _answer = pa.schema([("shard", pa.int32()), ("told", pa.int32()), ("keys", pa.binary())])
 _result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                      ("kept_text", pa.binary()), ("kept_sha256", pa.string())])
@@ -239,26 +242,33 @@ def _members(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def _send(shard: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
-    """Distinct keys, each with the earliest document that has it, by bucket."""
+def _send(shard: int, keys: np.ndarray, docs: np.ndarray, buckets: int, pieces: np.ndarray | None = None) -> pa.Table:
+    """Distinct keys, each with the earliest document that has it, by bucket; those of one piece go to one bucket."""
     order = np.argsort(keys)
-    keys, docs = keys[order], docs[order]
+    keys, docs, dealt = keys[order], docs[order], (keys if pieces is None else pieces)[order]
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     if not len(at):
         return _message.empty_table()
-    keys, docs = keys[at], np.minimum.reduceat(docs, at)
-    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
-    rows = [(int(bucket[s]), shard, pack(keys[s:e]), _pack_docs(docs[s:e])) for s, e in zip(edges, edges[1:])]
+    keys, docs, dealt = keys[at], np.minimum.reduceat(docs, at), dealt[at]
+    bucket = (dealt >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    edges = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(keys)]
+    rows = []
+    for own in (order[s:e] for s, e in zip(edges, edges[1:])):
+        # Half a piece's hash is enough to find stretches that may share it.
+        half = None if pieces is None else _planes(dealt[own].astype("<u4"))
+        rows.append((int(bucket[own[0]]), shard, pack(keys[own]), _planes(docs[own].astype("<i8")), half))
     return pa.table(list(zip(*rows)), schema=_message)
 
 
-def _pack_docs(docs: np.ndarray) -> bytes:
-    return zstandard.compress(docs.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers, compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _unpack_docs(blob: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _numbers(blob: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _meet(kinds: tuple[int, ...]) -> Callable:
@@ -266,18 +276,22 @@ def _meet(kinds: tuple[int, ...]) -> Callable:
     def run(messages: pa.Table) -> pa.Table:
         shards = messages["shard"].to_pylist()
         lists = [unpack(x) for x in messages["keys"].to_pylist()]
-        docs = [_unpack_docs(x) for x in messages["docs"].to_pylist()]
+        docs = [_numbers(x, "<i8") for x in messages["docs"].to_pylist()]
         every = np.concatenate(lists)
         order = np.argsort(every)
         every, earliest = every[order], np.concatenate(docs)[order]
         at = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
         every, earliest, holders = every[at], np.minimum.reduceat(earliest, at), np.diff(at, append=len(every))
+        if FIRST in kinds:
+            pieces = np.concatenate([_numbers(x, "<u4") for x in messages["pieces"].to_pylist()])[order][at]
+            _, piece, stretches = np.unique(pieces, return_inverse=True, return_counts=True)
+            several = stretches[piece] > 1
         rows = []
         for shard, own, doc in zip(shards, lists, docs):
             place = np.searchsorted(every, own)
             later = earliest[place] < doc
             for kind in kinds:
-                keys = own[{SHARED: holders[place] > 1, EARLIER: later, FIRST: ~later}[kind]]
+                keys = own[holders[place] > 1 if kind == SHARED else later if kind == EARLIER else ~later & several[place]]
                 if len(keys):
                     rows.append((shard, kind, pack(keys)))
         return pa.table(list(zip(*rows)) if rows else [[]] * 3, schema=_answer)
@@ -330,7 +344,7 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50, shards: int | None
         shard = _shard(rows, width)
         found = _stretches(shard, width, gram)
         asked = _among(found.pieces, _told(answers))
-        return _send(key[0].as_py(), found.keys[asked], shard.docs[found.first[asked]], shards)
+        return _send(key[0].as_py(), found.keys[asked], shard.docs[found.first[asked]], shards, found.pieces[asked])
 
     def ask_strings(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not rows.num_rows or not answers.num_rows:
