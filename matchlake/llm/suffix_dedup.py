@@ -60,36 +60,45 @@ _result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_remove
 
 # -- one shard ----------------------------------------------------------------
 
-def sort_suffixes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the suffixes of ``data`` start, in order, and which of them may share ``width`` bytes with the one before."""
+def sort_suffixes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where the suffixes of ``data`` start, in order.
+
+    Also which of them may share ``width`` bytes with the one before, and how many they share at least.
+    """
     n = len(data)
     bits = np.uint64(n.bit_length())
     # As many letters as fit beside the place of a suffix are sorted at once; the fewer there are, the shorter.
     letters = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
     letter_bits = int(letters[-1]).bit_length()
     sorted_to = (64 - int(bits)) // letter_bits
-    keys, padded = np.zeros(n, np.uint64), np.append(letters[data], np.zeros(64, np.uint16))
-    for i in range(sorted_to):
-        keys <<= np.uint64(letter_bits)
-        keys |= padded[i:n + i]
-    keys <<= bits
-    keys |= np.arange(n, dtype=np.uint64)
+    keys, padded = np.empty(n, np.uint64), np.append(letters[data], np.zeros(64, np.uint16))
+    for at in range(0, n, SLICE):
+        end = min(at + SLICE, n)
+        part = padded[at:end + 64].astype(np.uint64)
+        key = part[:end - at]
+        for i in range(1, sorted_to):
+            key = key << np.uint64(letter_bits) | part[i:end - at + i]
+        keys[at:end] = key << bits | np.arange(at, end, dtype=np.uint64)
     keys.sort()
     order = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int32)
     keys >>= bits
     starts = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+    del keys
     # Ranks start from 1, as nothing comes before the end of the data.
     ranks = np.zeros(n + 1, np.int32)
-    unsorted, close = np.arange(n), ~starts[:-1]
+    first = np.flatnonzero(starts)
+    ranks[order] = np.repeat(first[:-1].astype(np.int32) + np.int32(1), np.diff(first))
+    close, least = (~starts[:-1], sorted_to) if sorted_to <= width else (np.ones(n, bool), 0)
+    unsorted = np.flatnonzero(~(starts[:-1] & starts[1:]))
     while len(unsorted):
+        _refine(order, starts, ranks, unsorted, sorted_to)
         first = np.flatnonzero(starts[unsorted])
         ranks[order[unsorted]] = np.repeat(unsorted[first], np.diff(first, append=len(unsorted))) + 1
         unsorted = unsorted[~(starts[unsorted] & starts[unsorted + 1])]
-        if sorted_to <= width:
-            close = ~starts[:-1]
-        _refine(order, starts, ranks, unsorted, sorted_to)
         sorted_to *= 2
-    return order, close
+        if sorted_to <= width:
+            close, least = ~starts[:-1], sorted_to
+    return order, close, least
 
 
 def _refine(order: np.ndarray, starts: np.ndarray, ranks: np.ndarray, unsorted: np.ndarray, sorted_to: int) -> None:
@@ -112,10 +121,10 @@ def _refine(order: np.ndarray, starts: np.ndarray, ranks: np.ndarray, unsorted:
         at = end
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, close: np.ndarray, width: int) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, close: np.ndarray, least: int, width: int) -> np.ndarray:
     """How many bytes, up to ``width``, the ``close`` suffixes share with the one before them in ``order``.
 
-    The next suffix in the text shares at most one byte less with its own
+    They are known to share ``least``. The next suffix in the text shares at most one byte less with its own
     predecessor, so the walk through the text resumes there. Many stretches of
     the text are walked at once, eight bytes at a time.
     """
@@ -129,7 +138,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, close: np.ndarray, widt
     shared = np.zeros(len(here), np.int64)
     for step in range(steps):
         lanes = np.arange(step, len(here), steps)
-        known = np.maximum(shared[lanes - 1] - 1, 0) * follows[lanes] if step else np.zeros(len(lanes), np.int64)
+        known = np.maximum((shared[lanes - 1] - 1) * follows[lanes] if step else 0, np.full(len(lanes), least))
         going, a, b = np.arange(len(lanes)), here[lanes], there[lanes]
         while len(going):
             differ = eight[a + known[going]] ^ eight[b + known[going]]
@@ -167,12 +176,14 @@ def _shard(docs: pa.Table, width: int) -> Shard:
 
 def _repeated_within(shard: Shard, width: int) -> np.ndarray:
     """Whether the string that starts at each byte also starts in an earlier document of the shard."""
-    order, close = sort_suffixes(shard.data, width)
-    first = np.flatnonzero(common_prefixes(shard.data, order, close, width) < width)
+    order, close, least = sort_suffixes(shard.data, width)
+    same = common_prefixes(shard.data, order, close, least, width) >= width
+    equal = np.flatnonzero(same | np.append(same[1:], False))
+    order, first = order[equal], np.flatnonzero(~same[equal])
     docs = shard.docs[order]
-    earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(first, append=len(order)))
-    repeated = np.empty(len(order), bool)
-    repeated[order] = earliest < docs
+    repeated = np.zeros(len(shard.data), bool)
+    if len(equal):
+        repeated[order] = np.repeat(np.minimum.reduceat(docs, first), np.diff(first, append=len(order))) < docs
     return repeated & shard.fits
 
 
@@ -201,9 +212,22 @@ class Stretches(NamedTuple):
     first: np.ndarray
     counts: np.ndarray
     pieces: np.ndarray
-    keys: np.ndarray
-    #: The key of the string at each byte.
-    strings: np.ndarray
+
+    def keys(self, strings: np.ndarray) -> np.ndarray:
+        """A key of each whole stretch, from those of its first and last strings."""
+        last = strings[self.first + self.counts - 1]
+        return mix(strings[self.first] + mix(last + self.counts.astype(np.uint64)))
+
+
+def _in_slices(data: np.ndarray, width: int, task: Callable) -> np.ndarray:
+    """One number for each ``width`` bytes of ``data``, computed in slices that fit in a processor's cache."""
+    return np.concatenate([np.empty(0, np.uint64), *(
+        task(data[at:at + SLICE + width - 1]) for at in range(0, len(data) - width + 1, SLICE))])
+
+
+def _strings(shard: Shard, width: int) -> np.ndarray:
+    """The key of the string at each byte."""
+    return _in_slices(shard.data, width, lambda data: _rolling(data, width))
 
 
 def _least_pieces(data: np.ndarray, width: int, gram: int) -> np.ndarray:
@@ -217,14 +241,9 @@ def _least_pieces(data: np.ndarray, width: int, gram: int) -> np.ndarray:
 
 
 def _stretches(shard: Shard, width: int, gram: int) -> Stretches:
-    if len(shard.data) < width:
-        return Stretches(*np.zeros((2, 0), np.int64), *np.zeros((3, 0), np.uint64))
-    # Slices are small enough for a processor's cache.
-    slices = [shard.data[at:at + SLICE + width - 1] for at in range(0, len(shard.data) - width + 1, SLICE)]
-    strings = np.concatenate([_rolling(x, width) for x in slices])
-    least = np.concatenate([_least_pieces(x, width, gram) for x in slices])
-    fits = shard.fits[:len(strings)]
-    new = np.concatenate([[True], (least[1:] != least[:-1]) | (fits[1:] != fits[:-1])])
+    least = _in_slices(shard.data, width, lambda data: _least_pieces(data, width, gram))
+    fits = shard.fits[:len(least)]
+    new = np.concatenate([[True], (least[1:] != least[:-1]) | (fits[1:] != fits[:-1])])[:len(least)]
     first = np.flatnonzero(new)
     counts = np.diff(first, append=len(new))
     # Where a text repeats itself, a piece can stay the smallest for long.
@@ -233,8 +252,7 @@ def _stretches(shard: Shard, width: int, gram: int) -> Stretches:
     first = np.repeat(first - (np.cumsum(pieces) - pieces) * span, pieces) + np.arange(pieces.sum()) * span
     counts = np.diff(first, append=len(new))
     first, counts = first[fits[first]], counts[fits[first]]
-    keys = mix(strings[first] + mix(strings[first + counts - 1] + counts.astype(np.uint64)))
-    return Stretches(first, counts, least[first], keys, strings)
+    return Stretches(first, counts, least[first])
 
 
 def _members(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -344,25 +362,26 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50, shards: int | None
         shard = _shard(rows, width)
         found = _stretches(shard, width, gram)
         asked = _among(found.pieces, _told(answers))
-        return _send(key[0].as_py(), found.keys[asked], shard.docs[found.first[asked]], shards, found.pieces[asked])
+        keys = found.keys(_strings(shard, width))[asked]
+        return _send(key[0].as_py(), keys, shard.docs[found.first[asked]], shards, found.pieces[asked])
 
     def ask_strings(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not rows.num_rows or not answers.num_rows:
             return _message.empty_table()
         shard = _shard(rows, width)
-        found = _stretches(shard, width, gram)
-        asked = _among(found.keys, _told(answers))
+        found, strings = _stretches(shard, width, gram), _strings(shard, width)
+        asked = _among(found.keys(strings), _told(answers))
         places = _members(found.first[asked], found.counts[asked])
-        return _send(key[0].as_py(), found.strings[places], shard.docs[places], shards)
+        return _send(key[0].as_py(), strings[places], shard.docs[places], shards)
 
     def remove(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _shard(rows, width)
         repeated = _repeated_within(shard, width) if rows.num_rows else np.zeros(0, bool)
         if answers.num_rows:
-            found, told = _stretches(shard, width, gram), _told(answers)
-            whole = _among(found.keys, told)
+            found, strings, told = _stretches(shard, width, gram), _strings(shard, width), _told(answers)
+            whole = _among(found.keys(strings), told)
             repeated[_members(found.first[whole], found.counts[whole])] = True
-            repeated[:len(found.strings)] |= _among(found.strings, told) & shard.fits[:len(found.strings)]
+            repeated[:len(strings)] |= _among(strings, told) & shard.fits[:len(strings)]
         return _without(shard, rows["doc_id"], np.flatnonzero(repeated), width)
 
     def meet(messages: DataFrame, *kinds: int) -> DataFrame:

@@ -49,10 +49,10 @@ def test_same_as_comparing_all_strings(spark, width, shards):
 def test_order_and_common_prefixes(monkeypatch, text):
     monkeypatch.setattr(suffix_dedup, "LANES", 7)
     data = np.frombuffer(text, np.uint8)
-    order, close = sort_suffixes(data, 50)
+    order, close, least = sort_suffixes(data, 50)
     cut = [text[i:] for i in order]
     assert cut == sorted(text[i:] for i in range(len(text)))
-    shared = common_prefixes(data, order, close, 50)
+    shared = common_prefixes(data, order, close, least, 50)
     for x, y, n in zip(cut, cut[1:], shared[1:]):
         same = next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
         assert n == same or same == len(x) or min(n, same) < 50 > max(n, same)
