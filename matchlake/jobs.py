@@ -23,6 +23,8 @@ from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
 from matchlake.plans import models as M
 from matchlake.plans import reports as R
+from matchlake.plans.changes import row_changes
+from matchlake.plans.ratings import team_ratings as rate_teams
 from matchlake.sources.tables import Lake, logged, read_raw
 
 
@@ -369,6 +371,11 @@ def win_factors(spark, raw_dir):
     return R.win_factors(Raw(spark, raw_dir).typed("games"))
 
 
+def team_ratings(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return rate_teams(r.typed("games"), r.raw("matches"), r.typed("tournaments"))
+
+
 # -- jobs that write into the lake ----------------------------------------------------
 
 def _load(spark, raw_dir, name: str) -> DataFrame:
@@ -386,6 +393,27 @@ def load_players(spark, raw_dir):
     return _load(spark, raw_dir, "players")
 
 
+def refresh_player_stats(spark, raw_dir):
+    """Load the landed player statistics, refresh them from the stored pages, and return what changed."""
+    r = Raw(spark, raw_dir)
+    lake = Lake(spark)
+    logged(lake, "load_players", lambda: lake.overwrite(r.typed("players"), "typed", "players"))
+    return refresh_player_stats_into(lake, lambda: r.pages)
+
+
+def refresh_player_stats_into(lake: Lake, pages) -> DataFrame:
+    """Write the typed players table anew from the pages that ``pages()`` gives; returns what changed.
+
+    Readers of the version before keep it, and it stays readable by its number.
+    """
+    before = max(lake.versions("typed", "players"))
+    logged(lake, "refresh_player_stats",
+           lambda: lake.overwrite(I.latest_player_stats(pages()), "typed", "players"))
+    old, new = (lake.read("typed", "players", version=v) for v in (before, max(lake.versions("typed", "players"))))
+    keys = ["player_name", "player_id", "season", "split"]
+    return row_changes(old, new, keys, [c for c in old.columns if c not in (*keys, "extras")]).drop("old", "new")
+
+
 def load_teams(spark, raw_dir):
     return _load(spark, raw_dir, "teams")
 
@@ -443,12 +471,10 @@ def dead_letters(spark, raw_dir):
 def scrape_matches(spark, raw_dir):
     """Land every worklist tournament's matches; record failed fetches."""
     r = Raw(spark, raw_dir)
-    return scrape_matches_into(Lake(spark), r.pages, r.typed("tournaments"))
-
+    lake = Lake(spark)
 
-def scrape_matches_into(lake: Lake, pages: DataFrame, tournaments: DataFrame) -> DataFrame:
     def run():
-        matches, failed = I.scrape_matches(pages, tournaments)
+        matches, failed = I.scrape_matches(r.pages, r.typed("tournaments"))
         count = lake.overwrite(matches, "raw", "matches")
         n_failed = lake.append_ledger(failed)
         if n_failed:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, FloatType, In
 
 from matchlake.functions import columns as C
 from matchlake.operators import extract as X
+from matchlake.plans import loads as L
 from matchlake.sources.pages import chosen_fetch, chosen_pages, successful
 from matchlake.sources.tables import LEDGER_SCHEMA
 
@@ -112,7 +113,6 @@ def tournament_worklist(tournaments: DataFrame, base_url: str = X.SITE) -> DataF
 
 #: Splits the team lists are loaded for.
 TEAM_SPLITS = ("ALL", "Pre-Season", "Winter", "Spring", "Summer")
-ROLE_NAMES = ("TOP", "JUNGLE", "MID", "ADC", "SUPPORT")
 
 
 def _option_arrays(seasons: DataFrame, options: DataFrame) -> DataFrame:
@@ -304,6 +304,16 @@ def scrape_players(pages: DataFrame) -> DataFrame:
     return land_raw(rows, RAW_COLUMNS["players"])
 
 
+def latest_player_stats(pages: DataFrame) -> DataFrame:
+    """Player statistics as ``load_players`` types them, each key from the latest page that has it."""
+    times = successful(pages, "players").select("page_id", "fetched_at")
+    rows = X.extract_player_stats(pages).withColumn("extras", F.lit("")).withColumn("player_id", C.url_id("link")) \
+        .join(times, "page_id")
+    keys = ["name", "player_id", "season", "split"]
+    newest = F.max_by(F.struct(*RAW_COLUMNS["players"], "extras"), F.struct("fetched_at", "page_id", "row_number"))
+    return L.load_players(rows.groupBy(*keys).agg(newest.alias("row")).select("row.*"))
+
+
 def scrape_teams(pages: DataFrame) -> DataFrame:
     """Raw team statistics; unknown labels are kept as JSON text nested under
     the ``extras`` key of the extras JSON, as the raw teams table stores them."""

@@ -6,10 +6,7 @@ the same keys in its submit configuration instead.
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every session running these jobs should carry.
 RECOMMENDED_CONF = {
@@ -65,13 +62,13 @@ def lake_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/matchlake"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared checkpoint folder for this run."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or keep "
-            "stream state need a shared folder")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, so that a lost executor loses nothing.
+
+    Without a checkpoint folder, one in the warehouse directory is used.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        named = checkpoint_dir(df.sparkSession)
+        context.setCheckpointDir(named or df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return df.checkpoint()

@@ -5,15 +5,14 @@ A lake is a folder with one sub-folder per layer (``raw``, ``typed``,
 Parquet folder per table.  Writes go through Spark's commit protocol, so a
 lost executor's task is simply retried.  Every refresh writes a new version
 folder; a version counts once Spark has marked it complete, and readers of an
-earlier one keep their files.  Old versions stay until an operator removes
-them.  Appends go to the current version and may add columns; readers of
+earlier one keep their files.  Versions are numbered from 1 and can be read by
+number; old ones stay until an operator removes them.  Appends go to the current version and may add columns; readers of
 appended layers merge the schemas.  Monitoring tables are append-only.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,14 +63,25 @@ class Lake:
         """The folder of a table's latest complete version."""
         return next(reversed(_complete_versions(self.spark, self.path(layer, name))), None)
 
+    def versions(self, layer: str, name: str) -> dict[int, str]:
+        """The folder of each complete version of a table by its number, oldest first."""
+        return {int(path.rsplit("/version-", 1)[1].split("-")[0]): path
+                for path in _complete_versions(self.spark, self.path(layer, name))}
+
     def _next_version(self, layer: str, name: str) -> str:
-        return f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        number = max(self.versions(layer, name), default=0) + 1
+        return f"{self.path(layer, name)}/version-{number:020d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        """Scan a table; before its first write, an empty table of ``schema``."""
+    def read(self, layer: str, name: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
+        """Scan a table's latest version, or the one with a number; before its first write, an empty table of ``schema``."""
+        if version is not None:
+            kept = self.versions(layer, name)
+            if version not in kept:
+                raise LookupError(f"{layer} table {name} has no version {version}, only {list(kept)}")
+            return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(kept[version])
         version = self.current(layer, name)
         if version is None:
             if schema is None:
