@@ -512,22 +512,20 @@ def ingest_new_games_into(lake: Lake, pages: DataFrame) -> DataFrame:
     """Append team and player rows of listed games not yet landed; returns the
     appended team rows.  A rerun appends nothing.
 
-    Each target is judged on its own, so a load stopped between the two
-    appends heals on the next run.  The batch is written once to a run folder
-    and appended from there, so the appended rows and the returned rows are
-    the same even if an executor is lost.
+    Team and player rows count together: a load that stops midway has appended
+    nothing. Each target is judged on its own, so games that an earlier load left
+    without player rows get them.
     """
+    appended = []
+
     def run():
         teams, players = I.new_game_rows(
             pages, lake.read("raw", "matches"), lake.read("raw", "games"), lake.read("raw", "player_games"))
-        lake.overwrite(teams, "staging", "ingest_team_rows")
-        lake.overwrite(players, "staging", "ingest_player_rows")
-        n = lake.append(lake.read("staging", "ingest_team_rows"), "raw", "games")
-        lake.append(lake.read("staging", "ingest_player_rows"), "raw", "player_games")
-        return n
+        appended.extend(lake.append_together({("raw", "games"): teams, ("raw", "player_games"): players}))
+        return appended[0].count()
 
     logged(lake, "ingest_new_games", run)
-    return lake.read("staging", "ingest_team_rows")
+    return appended[0]
 
 
 def resume_interrupted_ingest_into(lake: Lake, pages: DataFrame) -> DataFrame:
@@ -543,17 +541,20 @@ def resume_interrupted_ingest_into(lake: Lake, pages: DataFrame) -> DataFrame:
 
 
 def retry_failed_matches_into(lake: Lake, pages: DataFrame) -> DataFrame:
-    """Replay un-retried match-list failures once; returns the appended match rows."""
+    """Replay un-retried match-list failures once; returns the appended match rows.
+
+    The rows and the marks of the replayed failures count together, so a replay
+    that stops midway can run again.
+    """
+    appended = []
+
     def run():
         recovered, marks = I.replay_failed(lake.ledger(), pages)
-        lake.overwrite(recovered, "staging", "recovered_matches")
-        lake.overwrite(marks, "staging", "retried_marks")
-        n = lake.append(lake.read("staging", "recovered_matches"), "raw", "matches")
-        lake.append_ledger(lake.read("staging", "retried_marks"))
-        return n
+        appended.extend(lake.append_together({("raw", "matches"): recovered, ("monitoring", "failed_scrapes"): marks}))
+        return appended[0].count()
 
     logged(lake, "retry_failed_matches", run)
-    return lake.read("staging", "recovered_matches")
+    return appended[0]
 
 
 # -- the full mart build -----------------------------------------------------------------

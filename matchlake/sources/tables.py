@@ -7,7 +7,8 @@ lost executor's task is simply retried.  Every refresh writes a new version
 folder; a version counts once Spark has marked it complete, and readers of an
 earlier one keep their files.  Versions are numbered from 1 and can be read by
 number; old ones stay until an operator removes them.  Appends go to the current version and may add columns; readers of
-appended layers merge the schemas.  Monitoring tables are append-only.
+appended layers merge the schemas.  Appends to several tables can count
+together: their rows become visible with one commit record, or not at all.  Monitoring tables are append-only.
 """
 
 from __future__ import annotations
@@ -37,12 +38,16 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _existing(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose paths match ``pattern``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def _complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Folders below ``path`` that a finished write has marked, oldest first."""
-    jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
+    return [mark.rsplit("/", 1)[0] for mark in _existing(spark, f"{path}/version-*/_SUCCESS")]
 
 
 #: Layers whose tables grow by appends.
@@ -81,13 +86,20 @@ class Lake:
             kept = self.versions(layer, name)
             if version not in kept:
                 raise LookupError(f"{layer} table {name} has no version {version}, only {list(kept)}")
-            return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(kept[version])
-        version = self.current(layer, name)
-        if version is None:
+            return self._scan(layer, name, version)
+        kept = self.versions(layer, name)
+        if not kept:
             if schema is None:
                 raise FileNotFoundError(self.path(layer, name))
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(version)
+        return self._scan(layer, name, max(kept))
+
+    def _scan(self, layer: str, name: str, version: int) -> DataFrame:
+        """A version with all rows that were appended to it, in committed batches too."""
+        committed = {path.rsplit("/", 1)[1] for path in _existing(self.spark, f"{self.root}/commits/*")}
+        batches = _existing(self.spark, f"{self.path(layer, name)}/batch-{version}-*")
+        return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(
+            self.versions(layer, name)[version], *[path for path in batches if path.rsplit("-", 1)[1] in committed])
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> int:
         """Full refresh; returns the written row count, observed during the write.
@@ -108,6 +120,24 @@ class Lake:
             .parquet(self.current(layer, name) or self._next_version(layer, name))
         return int(obs.get["rows"])
 
+    def append_together(self, tables: dict[tuple[str, str], DataFrame]) -> list[DataFrame]:
+        """Append rows to several tables, by ``(layer, name)``, so that readers see all of them or none.
+
+        Each table's rows are written apart; one commit record then makes them
+        count. A job that stops before it has appended nothing and can run again.
+        Returns the appended rows of each table, as written.
+        """
+        batch = uuid.uuid4().hex
+        written = []
+        for (layer, name), rows in tables.items():
+            if not self.exists(layer, name):
+                self.overwrite(rows.limit(0), layer, name)
+            written.append(f"{self.path(layer, name)}/batch-{max(self.versions(layer, name))}-{batch}")
+            rows.write.parquet(written[-1])
+        record = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{batch}")
+        record.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(record).close()
+        return [self.spark.read.parquet(path) for path in written]
+
     # -- monitoring --------------------------------------------------------
     def log_run(self, pipeline: str, status: str, records: int | None = None,
                 error: BaseException | str | None = None) -> None:

@@ -38,3 +38,23 @@ def test_missing_input_is_logged_as_failed(spark, tmp_path):
         jobs.scrape_players(spark, str(tmp_path / "absent"))
     last = Lake(spark).run_log().filter("pipeline_name = 'scrape_players'").orderBy("run_timestamp").tail(1)[0]
     assert last.status == "FAILED" and last.error
+
+
+def test_appends_that_count_together(spark, lake):
+    lake.overwrite(spark.range(2), "raw", "a")
+    rows = lake.append_together({("raw", "a"): spark.range(3).selectExpr("id", "1 as more"), ("monitoring", "b"): spark.range(4)})
+    assert [r.count() for r in rows] == [3, 4]
+    assert (lake.read("raw", "a").count(), lake.read("monitoring", "b").count()) == (5, 4)
+    assert lake.read("raw", "a").columns == ["id", "more"]
+    lake.overwrite(spark.range(1), "raw", "a")
+    assert (lake.read("raw", "a").count(), lake.read("raw", "a", version=1).count()) == (1, 5)
+
+
+def test_a_job_stopped_between_its_appends_leaves_no_rows(spark, lake):
+    lake.append(spark.range(2), "raw", "a")
+    broken = spark.range(3).selectExpr("cast(raise_error('stopped') as long) as id")
+    with pytest.raises(Exception, match="stopped"):
+        lake.append_together({("raw", "a"): spark.range(3), ("raw", "b"): broken})
+    assert lake.read("raw", "a").count() == 2
+    lake.append_together({("raw", "a"): spark.range(3), ("raw", "b"): spark.range(3)})
+    assert (lake.read("raw", "a").count(), lake.read("raw", "b").count()) == (5, 3)
