@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import columns as C
 from matchlake.operators import extract as X
+from matchlake.plans import archive as A
 from matchlake.plans import checks as K
 from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
@@ -25,6 +26,7 @@ from matchlake.plans import models as M
 from matchlake.plans import reports as R
 from matchlake.plans.changes import row_changes
 from matchlake.plans.ratings import team_ratings as rate_teams
+from matchlake.session import settled
 from matchlake.sources.tables import Lake, logged, read_raw
 
 
@@ -440,6 +442,25 @@ def _scrape(spark, raw_dir, name: str, build) -> DataFrame:
     return lake.read("raw", name)
 
 
+def archive_pages(spark, raw_dir):
+    """Archive the stored pages for fast extraction; returns what was kept of each kind."""
+    return archive_pages_into(Lake(spark), lambda: Raw(spark, raw_dir).pages)
+
+
+def archive_pages_into(lake: Lake, pages) -> DataFrame:
+    """Write the archive of the pages that ``pages()`` gives, and which fetches repeat which page."""
+    judged = []
+
+    def run():
+        fetched = pages()
+        judged.append(settled(A.judge_fetches(fetched)))
+        lake.overwrite(judged[0].filter("same_as is not null").select("page_id", "same_as"), "archive", "repeated_fetches")
+        return lake.overwrite(A.archived(fetched, judged[0]), "archive", "pages", ("kind",), **A.LAYOUT)
+
+    logged(lake, "archive_pages", run)
+    return A.archive_report(judged[0])
+
+
 def scrape_tournaments(spark, raw_dir):
     return _scrape(spark, raw_dir, "tournaments", I.scrape_tournaments)
 

@@ -22,21 +22,21 @@ VOID_TAGS = frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "classes", "children", "parent")
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
         self.attrs = attrs
+        self.classes = frozenset((attrs.get("class") or "").split())
         self.children = []
         self.parent = parent
 
     # -- selection ---------------------------------------------------------
     def has_class(self, *names) -> bool:
-        classes = (self.attrs.get("class") or "").split()
-        return all(n in classes for n in names)
+        return self.classes.issuperset(names)
 
     def is_(self, tag=None, classes=()) -> bool:
-        return (tag is None or self.tag == tag) and self.has_class(*classes)
+        return (tag is None or self.tag == tag) and (not classes or self.classes.issuperset(classes))
 
     def descendants(self):
         stack = list(reversed(self.children))

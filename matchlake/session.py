@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # Stored pages reach 170 KB; keep Arrow batches to the HTML walk small so
     # that one batch stays far below executor memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Pages compress well: let tasks share small page stores by row groups.
+    "spark.sql.files.openCostInBytes": "262144",
     # Readers of appended tables ask for merged schemas per read instead.
     "spark.sql.parquet.mergeSchema": "false",
     # Jobs report through the run log; no web server is needed.

@@ -101,16 +101,17 @@ class Lake:
         return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(
             self.versions(layer, name)[version], *[path for path in batches if path.rsplit("-", 1)[1] in committed])
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> int:
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), **options) -> int:
         """Full refresh; returns the written row count, observed during the write.
 
+        ``options`` are those of Parquet files, such as the size of their row groups.
         Rows of a partition are brought together first; Spark splits large ones.
         """
         obs = Observation(f"rows_{layer}_{name}")
         rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_by:
             rows = rows.hint("rebalance", *map(F.col, partition_by))
-        rows.write.partitionBy(*partition_by).parquet(self._next_version(layer, name))
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self._next_version(layer, name))
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
