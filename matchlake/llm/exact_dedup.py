@@ -26,7 +26,7 @@ def digests(docs: DataFrame) -> DataFrame:
                        F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256).alias("text_sha256"))
 
 
-def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS, batch: str | None = None) -> DataFrame:
     """Add the new texts of ``docs`` to table ``index`` and say which rows stay.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the row that
@@ -35,6 +35,9 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFram
     points stays, then the smallest ``doc_id``; a text that the index already
     holds keeps its earlier row, and all its new rows are dropped.
 
+    A job that may stop and run again names its ``batch``: what the index holds
+    of the same batch counts as new, so the second run gives what the first did.
+
     Null counts as empty, and empty texts equal each other. Where whole rows
     are repeated, each copy has the same ``kept``. An empty table adds nothing.
     """
@@ -46,7 +49,7 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFram
         _append(groups.select("text_sha256", "keep_id").limit(0), index, buckets)
     held = spark.table(index)
     new = groups.select("text_sha256", "keep_id").join(held.hint("merge"), "text_sha256", "left_anti")
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     _append(new, index, buckets, batch)
     spark.catalog.refreshTable(index)
     held = spark.table(index)

@@ -29,3 +29,12 @@ def test_one_row_stays_for_each_text(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert deduplicate(df, f"digests_{uuid.uuid4().hex}", 2).count() == 0
+
+
+def test_a_named_batch_can_run_again(spark):
+    index = f"digests_{uuid.uuid4().hex}"
+    docs = spark.createDataFrame([(1, "one"), (2, "two"), (3, "two")], "doc_id long, text string")
+    first = sorted(map(tuple, deduplicate(docs, index, batch="monday").collect()))
+    assert [row[3] for row in first] == [True, True, False]
+    assert sorted(map(tuple, deduplicate(docs, index, batch="monday").collect())) == first
+    assert not any(r.kept for r in deduplicate(docs, index, batch="tuesday").collect())

@@ -22,3 +22,10 @@ def test_a_document_landed_twice_stays_once(spark):
     rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "one text", "a", "b", "c"), (2, "one text", "a", "b", "c"), (3, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, stays string, text_digest string, _ string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_copies(spark, docs, ""), "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
