@@ -22,9 +22,15 @@ from matchlake.llm.shared import fresh_path
 from matchlake.llm.simhash import near_duplicates
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name longer than that of any column."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def _staying(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is in ``ids``; rows without an id count as one id."""
-    return docs.join(ids.select(F.col("doc_id").alias("stays")), F.col("doc_id").eqNullSafe(F.col("stays")), "left_semi")
+    stays = _free_name(docs)
+    return docs.join(ids.select(F.col("doc_id").alias(stays)), F.col("doc_id").eqNullSafe(F.col(stays)), "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +41,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each text, also where a document was landed twice under the same id."""
     staying = _staying(docs, deduplicate(docs, f"corpus_digests_{uuid.uuid4().hex}").filter("kept"))
-    return staying.withColumn("text_digest", F.sha2(F.col("text").cast("binary"), 256)) \
-        .dropDuplicates(["doc_id", "text_digest"]).drop("text_digest")
+    digest = _free_name(docs)
+    return staying.withColumn(digest, F.sha2(F.col("text").cast("binary"), 256)) \
+        .dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
