@@ -86,10 +86,14 @@ class Template(NamedTuple):
     dictionary: bytes
 
 
-def _templates() -> list[Template]:
-    """The licences; those without a file are known by their notices only."""
-    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("matchlake.llm").joinpath("licenses").iterdir()
-             if f.name.endswith(".txt")}
+def license_texts() -> dict[str, str]:
+    """The texts that come with this package, which executors may lack."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("matchlake.llm").joinpath("licenses").iterdir()
+            if f.name.endswith(".txt")}
+
+
+def _templates(texts: dict[str, str]) -> list[Template]:
+    """The licences; those without a text are known by their notices only."""
     out = []
     for key, names in NAMES.items():
         text = texts.get(key, "")
@@ -154,8 +158,8 @@ def _hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class Scanner:
-    def __init__(self):
-        self.templates = _templates()
+    def __init__(self, texts: dict[str, str]):
+        self.templates = _templates(texts)
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         kind = zstandard.DICT_TYPE_RAWCONTENT
         self.with_template = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(t.dictionary, dict_type=kind))
@@ -293,10 +297,11 @@ def _runs(words: list[str]) -> Iterator[tuple[str, ...]]:
 
 def _scan() -> Callable:
     scanners: list[Scanner] = []
+    licenses = license_texts()
 
     def run(texts: pa.Array) -> pa.Array:
         if not scanners:
-            scanners.append(Scanner())
+            scanners.append(Scanner(licenses))
         names = ("license", "start", "block", "gain", "differences")
         rows = [[dict(zip(names, x)) for x in scanners[0].scan(texts[i].as_py())] if hit else []
                 for i, hit in enumerate(scanners[0].candidates(texts))]

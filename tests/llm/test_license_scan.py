@@ -1,11 +1,18 @@
+import base64
 import random
+import subprocess
+import sys
+import tempfile
 from importlib.resources import files
 
-from matchlake.llm.license_scan import FRAMES, NAMES, Scanner, scan_licenses, word_differences
+from pyspark import cloudpickle
+
+from matchlake.llm import license_scan
+from matchlake.llm.license_scan import FRAMES, NAMES, Scanner, license_texts, scan_licenses, word_differences
 
 
 def test_every_notice_is_told_from_its_neighbours():
-    scanner = Scanner()
+    scanner = Scanner(license_texts())
     for license, names in NAMES.items():
         for name in names:
             for frame in FRAMES:
@@ -15,7 +22,7 @@ def test_every_notice_is_told_from_its_neighbours():
 
 
 def test_wording_decides():
-    scanner = Scanner()
+    scanner = Scanner(license_texts())
     assert scanner.scan("He holds a driving licence and a fishing license.") == []
     assert scanner.scan("Licensed under the Apache License, Version 1.1.") == []
     found = scanner.scan("Copyright 2020 Jo Doe, released under the MIT License.")
@@ -23,7 +30,7 @@ def test_wording_decides():
 
 
 def test_licence_texts_count_without_their_titles():
-    scanner = Scanner()
+    scanner = Scanner(license_texts())
     texts = [f for f in files("matchlake.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
     assert len(texts) == 12
     for f in texts:
@@ -36,7 +43,7 @@ def test_licence_texts_count_without_their_titles():
 
 
 def test_notices_over_several_lines():
-    scanner = Scanner()
+    scanner = Scanner(license_texts())
     named = lambda text: [x[0] for x in scanner.scan(text)]
     header = """# This program is free software; you can redistribute it and/or
 # modify it under the terms of the GNU {}General Public License
@@ -64,3 +71,17 @@ def test_tables(spark):
     df = spark.createDataFrame([(*r, "q") for r in rows], "doc_id long, text string, notices string")
     assert [r.licenses for r in scan_licenses(df).collect()] == [[], [], [], ["MIT"], ["CC-BY-NC-4.0"], ["GPL-3.0"]]
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_workers_need_no_package():
+    """The scan, as it is sent to a worker, runs where this package can't be imported."""
+    sent = base64.b64encode(cloudpickle.dumps(license_scan._scan())).decode()
+    code = ("import base64, pickle, sys; import pyarrow as pa; sys.modules['matchlake'] = None\n"
+            f"found = pickle.loads(base64.b64decode('{sent}'))(pa.array(['Released under the MIT License.']))\n"
+            "print(found[0][0]['license'])")
+    script = tempfile.NamedTemporaryFile("w", suffix=".py", prefix="run-")
+    with script:
+        script.write(code)
+        script.flush()
+        ran = subprocess.run([sys.executable, script.name], capture_output=True, text=True, cwd="/")
+    assert ran.stdout.strip() == "MIT", ran.stderr
