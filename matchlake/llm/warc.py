@@ -21,6 +21,9 @@ from matchlake.llm.shared import fresh_path, settled
 MAGIC = "WARC/1.0\r\n"
 LINE, BLANK = "\r\n", "\r\n\r\n"
 
+#: The profile of a revisit record whose payload equals an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
 #: Payloads of fewer bytes are always stored.
 LEAST_REVISIT = 100
 
@@ -56,10 +59,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     head = [
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(
+            F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", "%0A")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.lower(F.hex("digest"))),
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("original"), F.lit(">"))),
+        F.when(again, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(F.octet_length("payload"))),
     ]
     record = F.concat(F.lit(MAGIC), F.concat_ws(LINE, *head), F.lit(BLANK), F.when(again, "").otherwise(F.col("payload")))
@@ -101,10 +106,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Archives may be split over tasks; the chain of one archive is verified in
     one task, which sees a few numbers for each candidate. What follows a
     damaged record can't be reached and is left out.
+
+    Segments are numbered in the first scan only. The second one, for payloads
+    that hold the magic, finds them by file and digest, as Spark may split the
+    archives differently by then.
     """
     cut = spark.read.option("lineSep", MAGIC).text(path).select(
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"), "value")
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
     number = lambda name: F.expr(f"try_cast({name} as long)")
 
     def parsed(segments: DataFrame) -> DataFrame:
@@ -112,16 +120,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("claimed", _field(F.col("head"), "Content-Length")).withColumn("length", F.expr("try_cast(claimed as int)")) \
             .withColumn("digest", _digest(F.expr("substring(cast(value as binary), body + 1, length)")))
 
-    found = settled(parsed(cut).withColumn("page", _field(F.col("head"), "WARC-Record-ID"))
+    found = settled(parsed(cut.withColumn("id", F.monotonically_increasing_id())).withColumn("page", _field(F.col("head"), "WARC-Record-ID"))
                     .withColumn("refers", _field(F.col("head"), "WARC-Refers-To")).select(
-        "file", "block", "id", F.octet_length("value").alias("size"),
+        "file", "block", "id", _digest(F.col("value")).alias("segment"), F.octet_length("value").alias("size"),
         F.coalesce(F.col("body") + F.col("length") + 4, F.lit(-1)).alias("ends"), "length", "digest",
         number("page").alias("page_id"), _field(F.col("head"), "WARC-Type").alias("record_type"), number("refers").alias("refers_to")))
     chain = settled(found.select("file", "block", "id", "size", "ends").groupBy("file").applyInArrow(_chain, CHAIN))
     records = found.join(chain.filter("piece = 0").select("id"), "id")
     if not chain.filter("pieces > 1").isEmpty():
         # Payloads that hold the magic are put together again before they are digested.
-        joined = cut.join(chain.filter("pieces > 1"), "id").groupBy("record") \
+        pieces = settled(chain.filter("pieces > 1").join(found.select("id", "file", "segment"), "id"))
+        place = ["file", "segment"]
+        texts = cut.withColumn("segment", _digest(F.col("value"))) \
+            .join(pieces.select(*place).distinct(), place).select(*place, "value").dropDuplicates(place)
+        joined = pieces.join(texts, place).groupBy("record") \
             .agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts")) \
             .select(F.col("record").alias("id"), F.array_join("parts.value", MAGIC).alias("value"))
         records = records.join(parsed(joined).select("id", F.col("digest").alias("whole")), "id", "left") \

@@ -1,6 +1,7 @@
 import hashlib
 import uuid
 
+from matchlake.llm import warc
 from matchlake.llm.shared import fresh_path
 from matchlake.llm.warc import archive_round_trip
 
@@ -40,6 +41,26 @@ def test_archives_are_split_over_tasks(spark):
     assert sorted(map(tuple, got), key=str) == brute(rows)
 
 
+def test_splits_change_between_reads(spark, monkeypatch):
+    inner = "WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    rows = [(i, "u", uuid.uuid4().hex * 20 + (inner + "WARC/1.0\r\n" * 2 if i % 3 else "") + str(i)) for i in range(120)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    sizes = iter([20_000, 7_000, 50_000] * 9)
+    settled = warc.settled
+
+    def settled_on_another_cluster(found):
+        result = settled(found)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(next(sizes)))
+        return result
+
+    monkeypatch.setattr(warc, "settled", settled_on_another_cluster)
+    try:
+        got = archive_round_trip(df, fresh_path(spark, "archives")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got), key=str) == brute(rows)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_round_trip(df, fresh_path(spark, "archives")).count() == 0
