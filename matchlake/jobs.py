@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from matchlake.functions import columns as C
 from matchlake.operators import extract as X
 from matchlake.plans import archive as A
+from matchlake.plans import benchmarks as B
 from matchlake.plans import checks as K
 from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
 from matchlake.plans import models as M
 from matchlake.plans import reports as R
 from matchlake.plans.changes import row_changes
+from matchlake.plans.previews import match_previews as preview_matches
 from matchlake.plans.ratings import team_ratings as rate_teams
 from matchlake.session import settled
 from matchlake.sources.tables import Lake, logged, read_raw
@@ -378,6 +380,11 @@ def team_ratings(spark, raw_dir):
     return rate_teams(r.typed("games"), r.raw("matches"), r.typed("tournaments"))
 
 
+def match_previews(spark, raw_dir):
+    r = Raw(spark, raw_dir)
+    return preview_matches(r.raw("matches"), r.raw("player_games"))
+
+
 # -- jobs that write into the lake ----------------------------------------------------
 
 def _load(spark, raw_dir, name: str) -> DataFrame:
@@ -461,6 +468,32 @@ def archive_pages_into(lake: Lake, pages) -> DataFrame:
     return A.archive_report(judged[0])
 
 
+def role_benchmarks(spark, raw_dir):
+    """Summarise all landed player lines anew, and return the benchmarks of each role."""
+    r = Raw(spark, raw_dir)
+    return role_benchmarks_into(Lake(spark), lambda: B.role_summaries(
+        *map(r.typed, ("player_games", "matches", "tournaments", "champ_roles"))))
+
+
+def role_benchmarks_into(lake: Lake, summaries, add: bool = False) -> DataFrame:
+    """Store the summaries that ``summaries()`` gives; returns the benchmarks over all stored ones.
+
+    With ``add``, stored summaries stay unless the new ones have their season;
+    NULL is a season too. So a new season needs no lines of earlier ones.
+    """
+    def run():
+        new = summaries()
+        if add and lake.exists("marts", "role_summaries"):
+            new = settled(new)
+            seasons = new.select(F.col("season").alias("again")).distinct()
+            new = new.unionByName(lake.read("marts", "role_summaries").join(
+                seasons, F.col("season").eqNullSafe(F.col("again")), "left_anti"))
+        return lake.overwrite(new, "marts", "role_summaries")
+
+    logged(lake, "role_benchmarks", run)
+    return B.benchmarks(lake.read("marts", "role_summaries"))
+
+
 def scrape_tournaments(spark, raw_dir):
     return _scrape(spark, raw_dir, "tournaments", I.scrape_tournaments)
 

@@ -40,7 +40,7 @@ def _listed_games(matches: DataFrame, *cols) -> DataFrame:
     return matches.select(*cols, F.explode(F.array_distinct("game_urls")).alias("game_url"))
 
 
-def _listed_contexts(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+def listed_contexts(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Every listed game with its match's tournament, patch and date and the
     tournament's season and region; the small tables meet before the games do."""
     t = tournaments.select("tournament_name", "season", "region")
@@ -66,7 +66,7 @@ def player_games_enriched(player_games: DataFrame, matches: DataFrame,
     A game listed by two matches, or a tournament name stored under two
     seasons or regions, yields one row per combination.
     """
-    return player_games.join(_listed_contexts(matches, tournaments), "game_url", "left") \
+    return player_games.join(listed_contexts(matches, tournaments), "game_url", "left") \
         .select("game_url", "game_number", "player_name", "team", "team_side", "champion",
                 "kills", "deaths", "assists", "cs", "tournament", "patch", "date",
                 "season", "region")
@@ -80,7 +80,7 @@ def game_contexts(player_games: DataFrame, matches: DataFrame,
     columns, but the joins run once per team-game instead of once per line.
     """
     teams = player_games.select("game_url", "team").distinct()
-    return teams.join(_listed_contexts(matches, tournaments), "game_url", "left") \
+    return teams.join(listed_contexts(matches, tournaments), "game_url", "left") \
         .select("game_url", "team", "tournament", "patch", "date", "season", "region")
 
 
