@@ -20,6 +20,7 @@ from matchlake.functions import columns as C
 from matchlake.operators import extract as X
 from matchlake.plans import archive as A
 from matchlake.plans import benchmarks as B
+from matchlake.plans import champion_counts as N
 from matchlake.plans import checks as K
 from matchlake.plans import ingest as I
 from matchlake.plans import loads as L
@@ -582,6 +583,56 @@ def ingest_new_games_into(lake: Lake, pages: DataFrame) -> DataFrame:
     return appended[0]
 
 
+#: What the champion statistics are made of: the counts, the listing of games and the rows they cover.
+CHAMPION_TABLES = ("champion_counts", "champion_listing", "champion_counted", "champion_meta")
+
+
+def _champion_tables(lake: Lake, counts: DataFrame, listing: DataFrame, *rows: int) -> dict[tuple[str, str], DataFrame]:
+    covered = lake.spark.createDataFrame([rows], "games long, player_games long")
+    return {("marts", name): table for name, table in zip(CHAMPION_TABLES, (counts, listing, covered, N.champion_rates(counts)))}
+
+
+def refresh_champion_meta_into(lake: Lake, pages) -> DataFrame:
+    """Ingest new games from the pages that ``pages()`` gives, bring the champion
+    statistics up to date, and return every figure that changed.
+
+    Only new games and those that matches now list otherwise are counted. They
+    become visible together with the statistics, so a run that stops midway
+    counts nothing twice. All landed games are counted first where there are no
+    statistics yet, or where other jobs have landed games since.
+    """
+    published = ("marts", "champion_meta")
+    before = []
+
+    def run():
+        matches, tournaments, games, lines = (lake.read("raw", n) for n in ("matches", "tournaments", "games", "player_games"))
+        listing = settled(N.game_listing(matches, tournaments))
+        landed = games.count(), lines.count()
+        before.extend(lake.versions(*published))
+        if not before or tuple(lake.read("marts", "champion_counted").head()) != landed:
+            counts = settled(N.champion_counts(games, lines, listing))
+            lake.append_together({}, _champion_tables(lake, counts, listing, *landed))
+            before.extend(() if before else lake.versions(*published))
+        counts, old_listing = (lake.read("marts", n) for n in CHAMPION_TABLES[:2])
+
+        new_games, new_lines = map(settled, I.new_game_rows(pages(), matches, games, lines))
+        changed = settled(N.changed_games(old_listing, listing, new_games, new_lines))
+        of_changed = lambda rows: rows.join(changed, "game_url", "left_semi")
+        was = N.champion_counts(of_changed(games), of_changed(lines), of_changed(old_listing))
+        now = N.champion_counts(of_changed(games.unionByName(new_games, allowMissingColumns=True)),
+                                of_changed(lines.unionByName(new_lines, allowMissingColumns=True)), of_changed(listing))
+        counts = settled(N.updated(counts, was, now))
+        written = lake.append_together(
+            {("raw", "games"): new_games, ("raw", "player_games"): new_lines},
+            _champion_tables(lake, counts, listing, landed[0] + new_games.count(), landed[1] + new_lines.count()))
+        return written[-1].count()
+
+    logged(lake, "refresh_champion_meta", run)
+    old, new = lake.read(*published, version=before[-1]), lake.read(*published)
+    figures = [c for c in new.columns if c not in N.KEYS]
+    return row_changes(old, new, list(N.KEYS), figures).select(*N.KEYS, "change", F.inline(F.array(F.coalesce("new", "old"))))
+
+
 def resume_interrupted_ingest_into(lake: Lake, pages: DataFrame) -> DataFrame:
     """Append player rows of listed games that have team rows but no player rows."""
     def run():

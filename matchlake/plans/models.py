@@ -289,6 +289,11 @@ def draft_rates(events: DataFrame, game_ctx: DataFrame, context: tuple[str, ...]
             F.sum("is_pick").cast("long").alias("games_picked"),
             F.sum(1 - F.col("is_pick")).cast("long").alias("games_banned"),
             F.sum("win").cast("long").alias("wins"))
+    return rates_of(counts, totals, context)
+
+
+def rates_of(counts: DataFrame, totals: DataFrame, context: tuple[str, ...]) -> DataFrame:
+    """Rates of the picks, bans and wins in ``counts`` over the ``total`` games of each context."""
     t = totals.select(*[F.col(c).alias(f"t_{c}") for c in context], "total")
     cond = [F.col(c).eqNullSafe(F.col(f"t_{c}")) for c in context]
     out = counts.join(t, cond, "left")

@@ -8,7 +8,8 @@ folder; a version counts once Spark has marked it complete, and readers of an
 earlier one keep their files.  Versions are numbered from 1 and can be read by
 number; old ones stay until an operator removes them.  Appends go to the current version and may add columns; readers of
 appended layers merge the schemas.  Appends to several tables can count
-together: their rows become visible with one commit record, or not at all.  Monitoring tables are append-only.
+together, and with new versions of other tables: all become visible with one
+commit record, or not at all.  Monitoring tables are append-only.
 """
 
 from __future__ import annotations
@@ -66,16 +67,24 @@ class Lake:
 
     def current(self, layer: str, name: str) -> str | None:
         """The folder of a table's latest complete version."""
-        return next(reversed(_complete_versions(self.spark, self.path(layer, name))), None)
+        return next(reversed(self.versions(layer, name).values()), None)
+
+    def _committed(self, pattern: str) -> list[str]:
+        """Folders matching ``pattern`` whose batch, the end of their name, has a commit record."""
+        written = _existing(self.spark, pattern)
+        batches = {path.rsplit("/", 1)[1] for path in _existing(self.spark, f"{self.root}/commits/*")} if written else ()
+        return [path for path in written if path.rsplit("-", 1)[1] in batches]
 
     def versions(self, layer: str, name: str) -> dict[int, str]:
         """The folder of each complete version of a table by its number, oldest first."""
-        return {int(path.rsplit("/version-", 1)[1].split("-")[0]): path
-                for path in _complete_versions(self.spark, self.path(layer, name))}
+        table = self.path(layer, name)
+        complete = _complete_versions(self.spark, table) + self._committed(f"{table}/joint-version-*")
+        return dict(sorted((int(path.rsplit("version-", 1)[1].split("-")[0]), path) for path in complete))
 
-    def _next_version(self, layer: str, name: str) -> str:
+    def _next_version(self, layer: str, name: str, batch: str | None = None) -> str:
+        """A new version's folder; one of a ``batch`` counts once that is committed."""
         number = max(self.versions(layer, name), default=0) + 1
-        return f"{self.path(layer, name)}/version-{number:020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path(layer, name)}/{'joint-' if batch else ''}version-{number:020d}-{batch or uuid.uuid4().hex[:8]}"
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -96,10 +105,8 @@ class Lake:
 
     def _scan(self, layer: str, name: str, version: int) -> DataFrame:
         """A version with all rows that were appended to it, in committed batches too."""
-        committed = {path.rsplit("/", 1)[1] for path in _existing(self.spark, f"{self.root}/commits/*")}
-        batches = _existing(self.spark, f"{self.path(layer, name)}/batch-{version}-*")
         return self.spark.read.option("mergeSchema", layer in APPENDED).parquet(
-            self.versions(layer, name)[version], *[path for path in batches if path.rsplit("-", 1)[1] in committed])
+            self.versions(layer, name)[version], *self._committed(f"{self.path(layer, name)}/batch-{version}-*"))
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), **options) -> int:
         """Full refresh; returns the written row count, observed during the write.
@@ -121,12 +128,14 @@ class Lake:
             .parquet(self.current(layer, name) or self._next_version(layer, name))
         return int(obs.get["rows"])
 
-    def append_together(self, tables: dict[tuple[str, str], DataFrame]) -> list[DataFrame]:
+    def append_together(self, tables: dict[tuple[str, str], DataFrame],
+                        refreshed: dict[tuple[str, str], DataFrame] | None = None) -> list[DataFrame]:
         """Append rows to several tables, by ``(layer, name)``, so that readers see all of them or none.
 
         Each table's rows are written apart; one commit record then makes them
         count. A job that stops before it has appended nothing and can run again.
-        Returns the appended rows of each table, as written.
+        Tables in ``refreshed`` get a new version with the same commit record.
+        Returns the written rows of each table, appended ones first.
         """
         batch = uuid.uuid4().hex
         written = []
@@ -135,6 +144,9 @@ class Lake:
                 self.overwrite(rows.limit(0), layer, name)
             written.append(f"{self.path(layer, name)}/batch-{max(self.versions(layer, name))}-{batch}")
             rows.write.parquet(written[-1])
+        for (layer, name), rows in (refreshed or {}).items():
+            written.append(self._next_version(layer, name, batch))
+            rows.write.parquet(written[-1])
         record = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{batch}")
         record.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(record).close()
         return [self.spark.read.parquet(path) for path in written]
