@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.plans import models as M
+from matchlake.plans.loads import staging_view
 
 
 def g(n):
@@ -159,3 +160,48 @@ def test_draft_events_equal_picks_and_bans(example):
     events = M.draft_events(example["games"])
     union = M._draft_events(example["picks"], example["bans"])
     assert sorted(map(tuple, events.collect())) == sorted(map(tuple, union.collect()))
+
+
+def test_player_champion_stats(example):
+    stats = M.player_champion_stats(example["enriched"], example["games"])
+    got = {(r.player_name, r.team, r.champion, r.season): (r.region, r.games_played, r.wins, r.win_rate, r.avg_kda) for r in stats.collect()}
+    assert got == {
+        ("Ana", "A", "Ahri", "S16"): ("KR", 2, 1, 0.5, 3.83), ("Ana", "B", "Zed", "S16"): ("KR", 1, 1, 1.0, 2.5),
+        ("Bo", "B", "Jinx", "S16"): ("KR", 2, 1, 0.5, 5.38), ("Cy", "C", "Ahri", "S16"): ("KR", 1, 0, 0.0, 0.4),
+        ("Jo", "A", "Lee Sin", "S16"): ("KR", 1, 1, 1.0, 3.5), ("Jo", "A", "Ahri", None): (None, 1, 1, 1.0, 2.0)}
+
+
+def test_player_game_stats(example):
+    stats = M.player_game_stats(example["player_games"].unionByName(
+        example["player_games"].limit(1).withColumn("deaths", F.lit(None).cast("int"))))
+    assert "team" not in stats.columns
+    assert sorted((r.player_name, r.kda_calc) for r in stats.filter("kda_calc is not null").collect()) == [
+        ("Ana", 0.67), ("Ana", 2.5), ("Ana", 7.0), ("Bo", 0.75), ("Bo", 10.0), ("Cy", 0.4), ("Jo", 2.0), ("Jo", 3.5)]
+    assert stats.filter("kda_calc is null").count() == 1
+
+
+def test_match_results_are_decided(example):
+    open_match = example["matches"].limit(1).withColumn("winner", F.lit(None).cast("string"))
+    results = M.match_results(example["matches"].unionByName(open_match))
+    assert sorted((r.match_name, r.winner, r.loser, r.score, r.date, r.bo) for r in results.collect()) == [
+        ("A vs B", "A", "B", "2 - 0", dt.date(2026, 1, 10), 3), ("B vs C", "B", "C", "1 - 0", dt.date(2026, 1, 20), 1)]
+
+
+def test_season_statistics_need_enough_games(spark):
+    games = spark.createDataFrame([(n, n) for n in (4, 5, 9, 10, None)], "games int, extras int")
+    players = games.select("*", *[F.lit(1).alias(c) for c in M.PLAYER_SEASON_COLUMNS if c != "games"])
+    assert [r.games for r in M.player_season_stats(players).collect()] == [10]
+    assert sorted(r.games for r in M.team_season_stats(games).collect()) == [5, 9, 10]
+
+
+def test_champion_roles(spark):
+    picks = [("Ahri", "MID", 6), ("Ahri", "MID", 6), ("Ahri", "TOP", 5), ("Ahri", "ADC", 9), ("Zed", "MID", 8), ("Zed", "TOP", 4),
+             ("Tie", "SUPPORT", 7), ("Tie", "JUNGLE", 7)]
+    got = M.champion_roles(spark.createDataFrame(picks, "champion string, role string, picks int"))
+    assert sorted(map(tuple, got.collect())) == [("Ahri", "MID", "ADC"), ("Tie", "JUNGLE", "SUPPORT"), ("Zed", "MID", "")]
+
+
+def test_staging_views_need_their_key(example):
+    lines = example["player_games"].unionByName(example["player_games"].limit(1).withColumn("player_name", F.lit(None).cast("string")))
+    view = staging_view(lines, "player_games")
+    assert view.count() == 8 and "team" not in view.columns
