@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.shared import settled
 
-#: Buckets of a new index. An index of billions of texts needs more.
-BUCKETS = 16
+#: Buckets of a new index: one for so many rows of its first batch, but at least a few.
+BUCKET_ROWS, LEAST_BUCKETS = 2_000_000, 16
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -26,7 +26,13 @@ def digests(docs: DataFrame) -> DataFrame:
                        F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256).alias("text_sha256"))
 
 
-def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS, batch: str | None = None) -> DataFrame:
+def _buckets(spark: SparkSession, index: str) -> int:
+    """The number of buckets that an index was created with."""
+    described = spark.sql(f"DESCRIBE EXTENDED {index}").filter("col_name = 'Num Buckets'")
+    return int(described.head()["data_type"])
+
+
+def deduplicate(docs: DataFrame, index: str, buckets: int | None = None, batch: str | None = None) -> DataFrame:
     """Add the new texts of ``docs`` to table ``index`` and say which rows stay.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the row that
@@ -35,6 +41,9 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS, batch: str
     points stays, then the smallest ``doc_id``; a text that the index already
     holds keeps its earlier row, and all its new rows are dropped.
 
+    Each bucket of the index is joined by one task. A new index has as many as
+    its first batch needs; give ``buckets`` if much larger ones will follow.
+
     A job that may stop and run again names its ``batch``: what the index holds
     of the same batch counts as new, so the second run gives what the first did.
 
@@ -46,15 +55,17 @@ def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS, batch: str
     first = F.min(F.struct((-F.col("points")).alias("points"), "doc_id"))
     groups = found.groupBy("text_sha256").agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
     if not spark.catalog.tableExists(index):
-        _append(groups.select("text_sha256", "keep_id").limit(0), index, buckets)
+        _append(groups.select("text_sha256", "keep_id").limit(0), index,
+                buckets or max(LEAST_BUCKETS, -(-found.count() // BUCKET_ROWS)))
     held = spark.table(index)
     new = groups.select("text_sha256", "keep_id").join(held.hint("merge"), "text_sha256", "left_anti")
     batch = batch or uuid.uuid4().hex
-    _append(new, index, buckets, batch)
+    _append(new, index, _buckets(spark, index), batch)
     spark.catalog.refreshTable(index)
     held = spark.table(index)
     sizes = groups.select("text_sha256", "group_size")
-    chosen = sizes.join(held.hint("merge"), "text_sha256")
+    # Settled apart, so that Spark can split a text that very many rows share.
+    chosen = settled(sizes.join(held.hint("merge"), "text_sha256"))
     return found.join(chosen, "text_sha256").select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("batch") == batch)).alias("kept"), "text_sha256")

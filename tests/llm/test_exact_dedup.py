@@ -3,6 +3,7 @@ import re
 import uuid
 from collections import defaultdict
 
+from matchlake.llm import exact_dedup
 from matchlake.llm.exact_dedup import deduplicate
 
 
@@ -38,3 +39,12 @@ def test_a_named_batch_can_run_again(spark):
     assert [row[3] for row in first] == [True, True, False]
     assert sorted(map(tuple, deduplicate(docs, index, batch="monday").collect())) == first
     assert not any(r.kept for r in deduplicate(docs, index, batch="tuesday").collect())
+
+
+def test_a_new_index_has_buckets_for_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 10)
+    index = f"digests_{uuid.uuid4().hex}"
+    docs = spark.range(205).selectExpr("id as doc_id", "cast(id % 100 as string) as text")
+    assert deduplicate(docs, index).filter("kept").count() == 100
+    assert exact_dedup._buckets(spark, index) == 21
+    assert deduplicate(docs.limit(3), index).filter("kept").count() == 0 and spark.table(index).count() == 100
