@@ -1,6 +1,8 @@
 """Physical plan checks: Python only in extraction, no cartesian products,
 filters and column pruning reaching the Parquet scans."""
 
+import re
+
 import pytest
 
 from matchlake import jobs
@@ -26,6 +28,11 @@ def test_models_stay_in_the_jvm(spark, data_dir, name):
         assert node not in p
 
 
+@pytest.mark.parametrize("name", ["current_rosters", "player_champion_stats", "game_stats"])
+def test_games_are_not_broadcast(spark, data_dir, name):
+    assert not re.search(r"Broadcast\w+Join \[[^\]]*game_url", plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
+
+
 @pytest.mark.parametrize("name", EXTRACTIONS)
 def test_extraction_pushes_kind_filter(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
