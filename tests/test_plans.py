@@ -28,7 +28,7 @@ def test_models_stay_in_the_jvm(spark, data_dir, name):
         assert node not in p
 
 
-@pytest.mark.parametrize("name", ["current_rosters", "player_champion_stats", "game_stats", "champion_meta", "champion_meta_by_split"])
+@pytest.mark.parametrize("name", ["current_rosters", "player_champion_stats", "game_stats", "champion_meta", "champion_meta_by_split", "team_rosters_history", "player_form"])
 def test_games_are_not_broadcast(spark, data_dir, name):
     assert not re.search(r"Broadcast\w+Join \[[^\]]*game_url", plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
 
