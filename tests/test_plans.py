@@ -6,6 +6,7 @@ import re
 import pytest
 
 from matchlake import jobs
+from matchlake.plans import champion_counts
 
 MODELS = ["champion_meta", "team_draft_tendencies", "player_champion_pools", "player_champion_stats",
           "dim_player", "player_bans_against", "current_rosters", "game_stats", "load_player_games"]
@@ -28,11 +29,19 @@ def test_models_stay_in_the_jvm(spark, data_dir, name):
         assert node not in p
 
 
-@pytest.mark.parametrize("name", ["current_rosters", "player_champion_stats", "game_stats", "champion_meta", "champion_meta_by_split", "team_rosters_history", "player_form"])
+@pytest.mark.parametrize("name", ["champion_meta", "champion_meta_by_split", "current_rosters", "team_rosters_history",
+                                  "player_champion_stats", "player_form", "game_stats", "pending_games"])
 def test_games_are_not_broadcast(spark, data_dir, name):
     assert not re.search(r"Broadcast\w+Join \[[^\]]*game_url", plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
 
 
+def test_champion_counts_broadcast_no_games(spark, data_dir):
+    raw = jobs.Raw(spark, f"{data_dir}/sf0.001").raw
+    listing = champion_counts.game_listing(raw("matches"), raw("tournaments"))
+    counts = champion_counts.champion_counts(raw("games"), raw("player_games"), listing)
+    assert not re.search(r"Broadcast\w+Join \[[^\]]*game_url", plan(counts))
+
+
 @pytest.mark.parametrize("name", EXTRACTIONS)
 def test_extraction_pushes_kind_filter(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
