@@ -1,5 +1,7 @@
 """The HTML walk on hand-written pages, malformed ones included (no Spark)."""
 
+import pyarrow as pa
+
 from matchlake.operators import extract as X
 from matchlake.operators import html_walk as W
 
@@ -109,3 +111,11 @@ def test_match_page_links():
             "<li class='game-menu-button'><a href='../game/stats/1/page-game/'>Game 1</a></li>"
             "<li class='game-menu-button-active'><a href='../game/stats/2/page-game/'>Game 2</a></li></ul>")
     assert W.walk_match_page(body) == [{"hrefs": ["../game/stats/1/page-summary/", "../game/stats/1/page-game/"]}]
+
+
+def test_rows_are_handed_on_in_small_batches():
+    page = "<table class='table_list'>" + "<tr><td><a href='x'>A vs B</a></td></tr>" * 100 + "</table>"
+    pages = pa.RecordBatch.from_pylist([{"page_id": i, "body": page, "url": "u", "params": None} for i in range(50)])
+    schema = pa.schema([("page_id", pa.int64()), ("row_number", pa.int32()), ("link_text", pa.string())])
+    sizes = [b.num_rows for b in W.arrow_batches("match_list", schema)(iter([pages]))]
+    assert sum(sizes) == 5000 and max(sizes) <= W.ROWS_AT_ONCE + 100
