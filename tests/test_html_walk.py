@@ -119,3 +119,31 @@ def test_rows_are_handed_on_in_small_batches():
     schema = pa.schema([("page_id", pa.int64()), ("row_number", pa.int32()), ("link_text", pa.string())])
     sizes = [b.num_rows for b in W.arrow_batches("match_list", schema)(iter([pages]))]
     assert sum(sizes) == 5000 and max(sizes) <= W.ROWS_AT_ONCE + 100
+
+
+#: Made up for the tests: an unclosed cell, an entity, a comment, a script and attributes of every form.
+MIXED = ("<!DOCTYPE html><table class='a b'><tr><td width=5 nowrap>1 &lt; 2<td><a href=\"/x?a=1&amp;b=2\">link</a><!-- <td> --></tr>"
+         "<tr><td><script>if (a<b) '</td>'</script><br/>last</td></tr></table>")
+
+
+def test_plain_markup_needs_no_standard_parser(monkeypatch):
+    def refuse(self, i):
+        raise AssertionError("the standard parser read a plain tag")
+
+    monkeypatch.setattr(W.HTMLParser, "parse_starttag", refuse)
+    doc = W.parse('<!DOCTYPE html><div class="row wide"><IMG alt="Kills"> 18 <b>Fox &amp; Hound</b><!-- no --></div>')
+    assert [(e.tag, e.attrs) for e in doc.descendants()] == [("div", {"class": "row wide"}), ("img", {"alt": "Kills"}), ("b", {})]
+    assert doc.find("div", ("wide",)).text() == "18 Fox & Hound"
+
+
+def test_unusual_markup_reads_as_by_the_standard_parser():
+    def tree(doc):
+        return [(e.tag, e.attrs, e.parent.tag, e.strings()) for e in doc.descendants()]
+
+    for page in (MIXED, MIXED.replace("<br/>", "<3 ") + MIXED, MIXED + "<td a='", MIXED + "<?x> y > z"):
+        builder = W._TreeBuilder()
+        builder.feed(page)
+        builder.close()
+        builder._close_from(0)
+        assert tree(W.parse(page)) == tree(builder.root)
+    assert W.parse(MIXED).find("a").attrs == {"href": "/x?a=1&b=2"}
