@@ -35,7 +35,7 @@ def test_games_are_not_broadcast(spark, data_dir, name):
     assert not re.search(r"Broadcast\w+Join \[[^\]]*game_url", plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["champion_pairs"])
+@pytest.mark.parametrize("name", ["champion_pairs", "pending_games"])
 def test_tasks_share_the_games(spark, data_dir, name):
     p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"Exchange hashpartitioning\(game_url\S*, \d+\), REPARTITION_BY_NUM", p)
