@@ -6,7 +6,7 @@ import re
 import pytest
 
 from matchlake import jobs
-from matchlake.plans import champion_counts
+from matchlake.plans import champion_counts, ingest
 
 MODELS = ["champion_meta", "team_draft_tendencies", "player_champion_pools", "player_champion_stats",
           "dim_player", "player_bans_against", "current_rosters", "game_stats", "load_player_games"]
@@ -41,6 +41,13 @@ def test_tasks_share_the_games(spark, data_dir, name):
     assert re.search(r"Exchange hashpartitioning\(game_url\S*, \d+\), REPARTITION_BY_NUM", p)
 
 
+def test_tasks_share_games_without_lines(spark, data_dir):
+    raw = jobs.Raw(spark, f"{data_dir}/sf0.001").raw
+    pages = jobs.Raw(spark, f"{data_dir}/sf0.001").pages
+    p = plan(ingest.interrupted_player_rows(pages, raw("matches"), raw("games"), raw("player_games")))
+    assert re.search(r"REPARTITION_BY_NUM[^\n]*\n(?:(?!.*Exchange).*\n)*.*/raw_games\.parquet", p)
+
+
 def test_champion_counts_broadcast_no_games(spark, data_dir):
     raw = jobs.Raw(spark, f"{data_dir}/sf0.001").raw
     listing = champion_counts.game_listing(raw("matches"), raw("tournaments"))
