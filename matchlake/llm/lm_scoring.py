@@ -16,12 +16,13 @@ context has its smoothed share there. Contexts don't overlap within a step, so
 this maximum-entropy solution has a closed form and needs no gradients.
 
 Words and their features grow with the corpus and stay distributed: parts of
-the texts ask for the counts that they need.
+the texts ask for the counts that they need. A part knows its own counts, so it
+is told only what the others add to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,8 @@ GRADIENT_TASKS = 4
 
 #: Bits of a word feature's key that tell the word. Those before them tell its context and grow with the corpus.
 WORD_BITS = 20
+#: Words that features tell by their rank, which packs better than a hash: at most so many, and so many of a bucket.
+RANKED, BUCKET_RANKED = 1 << 14, 512
 #: What a word's count in a context loses to the model so far, and what that model counts for besides.
 DISCOUNT, STRENGTH = 0.75, 4.0
 
@@ -76,8 +79,11 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _packed_counts(counts: np.ndarray) -> bytes:
-    """Counts by byte planes, as most are small."""
-    return zstandard.ZstdCompressor(level=1).compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+    """Counts by byte planes, as most are small; each plane is compressed by itself, as they differ much."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(counts))
+    planes = [stream.compress((counts >> (8 * i)).astype(np.uint8).tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+              for i in range(8)]
+    return b"".join(planes) + stream.flush()
 
 
 def _unpacked_counts(blob: bytes) -> np.ndarray:
@@ -88,23 +94,18 @@ def _unpacked_counts(blob: bytes) -> np.ndarray:
 def _count_words(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, _ in tokens(batch.column(0)):
-                keys, counts = np.unique(keys, return_counts=True)
-                rows = [(b, pack(keys[s]), _packed_counts(counts[s])) for b, s in by_bucket(keys, buckets)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "counts"])
+            counted = [np.unique(keys, return_counts=True) for keys, _ in tokens(batch.column(0))]
+            keys, counts = _summed([k for k, _ in counted], [c for _, c in counted])
+            rows = [(b, pack(keys[s]), _packed_counts(counts[s])) for b, s in by_bucket(keys, buckets)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "counts"])
     return run
 
 
 def _add_counts(key: tuple, rows: pa.Table) -> pa.Table:
     """All counts of a bucket, with its totals and its most frequent words."""
-    keys = np.concatenate([unpack(x) for x in rows["keys"].to_pylist()])
-    counts = np.concatenate([_unpacked_counts(x) for x in rows["counts"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    keys, counts = keys[at], np.add.reduceat(counts, at)
-    top = np.lexsort((keys, -counts))[:FREQUENT]
+    keys, counts = _summed([unpack(x) for x in rows["keys"].to_pylist()], [_unpacked_counts(x) for x in rows["counts"].to_pylist()])
+    top = np.lexsort((keys, -counts))[:BUCKET_RANKED]
     mass = np.bincount((keys & np.uint64(TAILS - 1)).astype(np.int64), counts + 1, TAILS).astype(np.int64)
     values = [key[0].as_py(), pack(keys), _packed_counts(counts), int(counts.sum()), len(keys), int((counts == 1).sum()),
               mass.tolist(), keys[top].view(np.int64).tolist(), counts[top].tolist()]
@@ -196,26 +197,62 @@ def fit(counted: DataFrame) -> np.ndarray:
     return weights
 
 
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of each part in a batch, packed together."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    for batch in batches:
+        order = np.argsort(batch.column("part").to_numpy(), kind="stable")
+        batch = batch.take(pa.array(order))
+        parts, starts = np.unique(batch.column("part").to_numpy(), return_index=True)
+        packed = []
+        for start, end in zip(starts, [*starts[1:], len(order)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write_batch(batch.slice(start, end - start))
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+
+
+def _unpacked_texts(packed: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed]).combine_chunks()
+
+
+def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and how often each occurs."""
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
+
+
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in ``known``. Sorted keys are looked up many times faster than random ones."""
+    order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+    at[order] = np.searchsorted(known, keys[order])
+    return at
+
+
+def _distinct_words(texts: pa.Table) -> np.ndarray:
+    return _distinct([k for k, _ in tokens(texts["text"].combine_chunks())])[0]
+
+
 def _ask(buckets: int) -> Callable:
     def run(key: tuple, docs: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([np.unique(k) for k, _ in tokens(docs["text"].combine_chunks())]))
+        keys = _distinct_words(_unpacked_texts(docs["packed"]))
         rows = [(b, key[0].as_py(), pack(keys[s])) for b, s in by_bucket(keys, buckets)]
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["bucket", "part", "keys"])
     return run
 
 
 def _answer(key: tuple, asked: pa.Table, counted: pa.Table) -> pa.Table:
-    """The counts of the keys that each part asks for; unknown words are left out."""
-    rows = []
+    """The counts of the keys that each part asks for, in their order; unknown words have none."""
+    known, counts = np.array([~np.uint64(0)]), np.zeros(1, np.int64)
     if counted.num_rows:
         known, counts = unpack(counted["keys"][0].as_py()), _unpacked_counts(counted["counts"][0].as_py())
-        for part, blob in zip(asked["part"].to_pylist(), asked["keys"].to_pylist()):
-            keys = unpack(blob)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            at = at[known[at] == keys]
-            rows.append((part, pack(known[at]), _packed_counts(counts[at])))
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
-                    ["part", "keys", "counts"])
+    rows = []
+    for part, blob in zip(asked["part"].to_pylist(), asked["keys"].to_pylist()):
+        keys = unpack(blob)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        rows.append((part, key[0].as_py(), _packed_counts(np.where(known[at] == keys, counts[at], 0))))
+    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary()))],
+                    ["part", "bucket", "counts"])
 
 
 def context_bits(n: int) -> int:
@@ -223,10 +260,20 @@ def context_bits(n: int) -> int:
     return min(n.bit_length() + 4, 64 - WORD_BITS)
 
 
-def word_features(keys: np.ndarray, first: np.ndarray, bits: int) -> list[np.ndarray]:
+def word_codes(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """``WORD_BITS`` that tell words: the place in ``ranked``, or else a hash above these places."""
+    shift = np.uint64(64 - WORD_BITS)
+    places = np.zeros(1 << WORD_BITS, np.int32)
+    # The more frequent word comes last and keeps its place if two meet; the other is hashed.
+    places[ranked[::-1] >> shift] = np.arange(len(ranked))[::-1]
+    at = places[keys >> shift]
+    return np.where(ranked[at] == keys, at.astype(np.uint64), np.uint64(len(ranked)) + mix(keys) % np.uint64((1 << WORD_BITS) - len(ranked)))
+
+
+def word_features(keys: np.ndarray, first: np.ndarray, bits: int, ranked: np.ndarray) -> list[np.ndarray]:
     """Keys of each word after the one two back, after the one before, and after both."""
     before, skipped = contexts(keys, first)
-    word = mix(keys) >> np.uint64(64 - WORD_BITS) << np.uint64(64 - WORD_BITS - bits)
+    word = word_codes(keys, ranked) << np.uint64(64 - WORD_BITS - bits)
     far = mix(skipped + np.uint64(1))
     return [_context(c, bits) | word for c in (far, mix(before + np.uint64(2)), mix(far + before))]
 
@@ -235,7 +282,7 @@ def _context(keys: np.ndarray, bits: int) -> np.ndarray:
     return keys >> np.uint64(64 - bits) << np.uint64(64 - bits)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, sorted, with their total counts."""
     if not keys:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -246,19 +293,22 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return together[at], np.add.reduceat(added[order], at)
 
 
-def _count_features(buckets: int, bits: int) -> Callable:
+def _own_features(texts: pa.Table, bits: int, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a part's word features, sorted, with their counts in its training texts."""
+    found = []
+    for learn in (True, False):
+        own = texts.filter(pc.equal(texts["learn"], learn))["text"].combine_chunks()
+        keys, counts = _distinct([f for k, first in tokens(own) for f in word_features(k, first, bits, ranked)])
+        found.append((keys, counts * learn))
+    return _summed(*zip(*found))
+
+
+def _count_features(buckets: int, bits: int, ranked: np.ndarray) -> Callable:
     """Counts of a part's word features in its training texts; those of other texts only are asked for with 0."""
     def run(key: tuple, docs: pa.Table) -> pa.Table:
-        found, counts = [], []
-        for learn in (True, False):
-            for keys, first in tokens(docs.filter(pc.equal(docs["learn"], learn))["text"].combine_chunks()):
-                for feature in word_features(keys, first, bits):
-                    distinct, n = np.unique(feature, return_counts=True)
-                    found.append(distinct)
-                    counts.append(n * learn)
-        keys, counts = _summed(found, counts)
-        rows = [(b, key[0].as_py(), pack(keys[s]), _packed_counts(counts[s])) for b, s in by_bucket(_context(keys, bits), buckets)]
-        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+        keys, counts = _own_features(_unpacked_texts(docs["packed"]), bits, ranked)
+        rows = [(b, key[0].as_py(), _packed_features(keys[s], bits), _packed_counts(counts[s])) for b, s in by_bucket(_context(keys, bits), buckets)]
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.binary()))],
                         ["bucket", "part", "keys", "counts"])
     return run
 
@@ -269,67 +319,85 @@ def _context_starts(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.flatnonzero(np.diff(known, prepend=~known[:1]))
 
 
+def _packed_features(keys: np.ndarray, bits: int) -> list[bytes]:
+    """Gaps between contexts, how many words each has, and the gaps between the codes of these."""
+    starts = _context_starts(keys, bits)
+    codes = keys << np.uint64(bits) >> np.uint64(64 - WORD_BITS)
+    steps = np.diff(codes, prepend=np.uint64(0))
+    steps[starts] = codes[starts]
+    return [_packed_counts(x) for x in (np.diff(keys[starts] >> np.uint64(64 - bits), prepend=np.uint64(0)), np.diff(starts, append=len(keys)), steps)]
+
+
+def _unpacked_features(packed: list[bytes], bits: int) -> np.ndarray:
+    gaps, sizes, steps = map(_unpacked_counts, packed)
+    codes, starts = np.cumsum(steps), np.cumsum(sizes) - sizes
+    codes -= np.repeat(codes[starts] - steps[starts], sizes)
+    known = np.repeat(np.cumsum(gaps), sizes).astype(np.uint64)
+    return known << np.uint64(64 - bits) | codes.astype(np.uint64) << np.uint64(64 - WORD_BITS - bits)
+
+
+def _context_totals(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Distinct words of each context, and how many more tokens it has."""
+    distinct = np.add.reduceat((counts > 0).astype(np.int64), starts)
+    return np.stack([distinct, np.add.reduceat(counts, starts) - distinct])
+
+
 def _total_features(bits: int) -> Callable:
-    """For each part the counts of its features, then tokens and distinct words of their contexts, all in the order of its keys."""
+    """What other parts add to the counts of a part's features, and to the totals of their contexts, in the order of its keys."""
     def run(key: tuple, asked: pa.Table) -> pa.Table:
-        blobs = asked["keys"].to_pylist()
-        keys, counts = _summed([unpack(x) for x in blobs], [_unpacked_counts(x) for x in asked["counts"].to_pylist()])
+        own = [(_unpacked_features(k, bits), _unpacked_counts(c)) for k, c in zip(asked["keys"].to_pylist(), asked["counts"].to_pylist())]
+        keys, counts = _summed([k for k, _ in own], [c for _, c in own])
         starts = _context_starts(keys, bits)
-        tokens_in, words_in = np.add.reduceat(counts, starts), np.add.reduceat((counts > 0).astype(np.int64), starts)
+        totals = _context_totals(counts, starts)
         rows = []
-        for part, blob in zip(asked["part"].to_pylist(), blobs):
-            own = unpack(blob)
-            at = np.searchsorted(keys, own)
-            context = np.searchsorted(starts, at[_context_starts(own, bits)], "right") - 1
-            rows.append((part, key[0].as_py(), _packed_counts(counts[at]), _packed_counts(np.concatenate([tokens_in[context], words_in[context]]))))
+        for part, (own_keys, own_counts) in zip(asked["part"].to_pylist(), own):
+            at, own_starts = np.searchsorted(keys, own_keys), _context_starts(own_keys, bits)
+            context = np.searchsorted(starts, at[own_starts], "right") - 1
+            rows.append((part, key[0].as_py(), _packed_counts(counts[at] - own_counts),
+                         _packed_counts((totals[:, context] - _context_totals(own_counts, own_starts)).reshape(-1))))
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                         ["part", "bucket", "counts", "contexts"])
     return run
 
 
-def _shares(texts: pa.Array, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A part's feature keys, the share that each keeps for its word, and what its context leaves to the model so far."""
-    keys = np.unique(np.concatenate([np.unique(np.concatenate(word_features(k, first, bits))) for k, first in tokens(texts)]))
-    answers = answers.sort_by("bucket")
-    counts = np.concatenate([_unpacked_counts(x) for x in answers["counts"].to_pylist()])
-    totals = [_unpacked_counts(x).reshape(2, -1) for x in answers["contexts"].to_pylist()]
-    n, distinct = np.repeat(np.concatenate(totals, axis=1), np.diff(_context_starts(keys, bits), append=len(keys)), axis=1)
+def _shares(keys: np.ndarray, counts: np.ndarray, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The share that each feature of a part keeps for its word, and what its context leaves to the model so far."""
+    starts = _context_starts(keys, bits)
+    added = [_unpacked_counts(x).reshape(2, -1) for x in answers["contexts"].to_pylist()]
+    distinct, more = np.repeat(_context_totals(counts, starts) + np.concatenate(added, axis=1), np.diff(starts, append=len(keys)), axis=1)
+    counts = counts + np.concatenate([_unpacked_counts(x) for x in answers["counts"].to_pylist()])
+    n = distinct + more
     kept = np.maximum(counts - DISCOUNT, 0) / (n + STRENGTH)
-    return keys, kept.astype(np.float32), ((DISCOUNT * distinct + STRENGTH) / (n + STRENGTH)).astype(np.float32)
+    return kept.astype(np.float32), ((DISCOUNT * distinct + STRENGTH) / (n + STRENGTH)).astype(np.float32)
 
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int, v: int, new: float, bits: int) -> Callable:
+def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int, v: int, new: float, bits: int, ranked: np.ndarray) -> Callable:
     """``mass``: what the counts of a class's words, each and one, add up to; ``new``: the chance of an unknown word."""
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         table = np.stack([np.log10(chances(weights, b)) for b in range(CONTEXTS)])
-        features = answers.filter(pc.is_valid(answers["contexts"]))
-        answers = answers.filter(pc.is_null(answers["contexts"]))
-        feature_keys, kept, left = _shares(docs["text"].combine_chunks(), features, bits)
-        blobs = [(unpack(k), _unpacked_counts(c)) for k, c in zip(answers["keys"].to_pylist(), answers["counts"].to_pylist())]
-        known, counts = (np.concatenate([np.empty(0, t), *(b[i] for b in blobs)]) for i, t in enumerate((np.uint64, np.int64)))
-        order = np.argsort(known)
-        known, counts = np.append(known[order], ~np.uint64(0)), np.append(counts[order], 0)
+        texts, answers = _unpacked_texts(docs["packed"]), answers.sort_by("bucket")
+        feature_keys, own = _own_features(texts, bits, ranked)
+        kept, left = _shares(feature_keys, own, answers.filter(pc.is_valid(answers["contexts"])), bits)
+        words = _distinct_words(texts)
+        counts = np.concatenate([_unpacked_counts(x) for x in answers.filter(pc.is_null(answers["contexts"]))["counts"].to_pylist()])
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for keys, first in tokens(docs["text"].combine_chunks()):
-            at = np.searchsorted(known, keys)
-            count = np.where(known[at] == keys, counts[at], 0)
+        for keys, first in tokens(texts["text"].combine_chunks()):
+            count = counts[_places(words, keys)]
             kinds = classes(keys, frequent)
             plain = np.log10(count + 1)
             chance = table[(*contexts(kinds, first), kinds)] + plain - np.log10(mass[kinds]) + np.log10(1 - new)
             chance = 10 ** np.where(count > 0, chance, np.log10(new))
-            for feature in word_features(keys, first, bits):
-                # Sorted keys are looked up many times faster than random ones.
-                order, at = np.argsort(feature), np.empty(len(feature), np.int64)
-                at[order] = np.searchsorted(feature_keys, feature[order])
+            for feature in word_features(keys, first, bits, ranked):
+                at = _places(feature_keys, feature)
                 chance = kept[at] + left[at] * chance
             for column, x in zip(columns[1:], (count > 0, plain - np.log10(n + v + 1), np.log10(chance))):
                 column.append(np.add.reduceat(x.astype(float), first[:-1]))
             columns[0].append(np.diff(first))
-        total, seen, base, score = (np.concatenate(c) if c else np.empty(0) for c in columns)
-        return pa.table([docs["doc_id"], total.astype(np.int64), seen.astype(np.int64), base, score],
+        total, seen, base, score = map(np.concatenate, columns)
+        return pa.table([texts["doc_id"], total.astype(np.int64), seen.astype(np.int64), base, score],
                         [x.split()[0] for x in SCORES.split(", ")])
     return run
 
@@ -357,8 +425,10 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     n, v, once = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).head())
     by_tail = counted.select(F.posexplode("mass")).groupBy("pos").agg(F.sum("col").alias("mass")).collect()
     top = counted.select(F.explode(F.arrays_zip("top_keys", "top_counts")).alias("top")).select("top.*") \
-        .orderBy(F.desc("top_counts"), "top_keys").limit(FREQUENT).collect()
-    top = sorted((r.top_keys % (1 << 64), r.top_counts) for r in top) or [(int(END), 0)]
+        .orderBy(F.desc("top_counts"), "top_keys").limit(RANKED).collect()
+    top = [(r.top_keys % (1 << 64), r.top_counts) for r in top] or [(int(END), 0)]
+    ranked = np.array([k for k, _ in top], np.uint64)
+    top = sorted(top[:FREQUENT])
     frequent = np.array([k for k, _ in top], np.uint64)
     mass = np.ones(CLASSES)
     for r in by_tail:
@@ -371,12 +441,13 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     seen = settled(training.mapInArrow(_count_contexts(frequent), "before int, counts binary")
                    .groupBy("before").applyInArrow(_add_contexts, "before int, counts binary"))
     bits = context_bits(n)
-    scorer = _score(frequent, fit(seen), mass, n, v, (once + 1) / (n + 2), bits)
-    dealt = texts.select(part_of("doc_id", parts).alias("part"), "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    scorer = _score(frequent, fit(seen), mass, n, v, (once + 1) / (n + 2), bits, ranked)
+    dealt = texts.select(part_of("doc_id", parts).alias("part"), "doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learn")) \
+        .mapInArrow(_packed_texts, "part int, packed binary")
     asked = dealt.groupBy("part").applyInArrow(_ask(parts), "bucket int, part int, keys binary")
     answers = asked.groupBy("bucket").cogroup(counted.select("bucket", "keys", "counts").groupBy("bucket")) \
-        .applyInArrow(_answer, "part int, keys binary, counts binary")
-    features = dealt.groupBy("part").applyInArrow(_count_features(parts, bits), "bucket int, part int, keys binary, counts binary") \
+        .applyInArrow(_answer, "part int, bucket int, counts binary")
+    features = dealt.groupBy("part").applyInArrow(_count_features(parts, bits, ranked), "bucket int, part int, keys array<binary>, counts binary") \
         .groupBy("bucket").applyInArrow(_total_features(bits), "part int, bucket int, counts binary, contexts binary")
     answers = answers.unionByName(features, allowMissingColumns=True)
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(scorer, SCORES) \

@@ -3,9 +3,13 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from matchlake.llm.lm_scoring import score_texts
+from matchlake.llm.lm_scoring import (_packed_counts, _packed_features, _total_features, _unpacked_counts, _unpacked_features,
+                                      score_texts, word_features)
+from matchlake.llm.shared import pack
 
 
 def tokens(text):
@@ -57,3 +61,27 @@ def test_the_order_of_rare_words_counts(spark):
     got = {r.doc_id: r for r in score_texts(df, F.col("doc_id") < 1000).collect()}
     assert math.isclose(got[1000].base_score, got[1001].base_score)
     assert got[1000].score > got[1001].score + 3
+
+
+def test_packed_features_are_those_packed():
+    rng = np.random.default_rng(7)
+    words = np.unique(rng.integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2))
+    ranked = words[rng.permutation(len(words))[:300]]
+    keys = words[np.minimum(rng.zipf(1.3, 40_000), len(words)) - 1]
+    for bits in (6, 31, 44):
+        features = np.unique(np.concatenate(word_features(keys, np.array([0, 7, len(keys)]), bits, ranked)), return_counts=True)[0]
+        packed = _packed_features(features, bits)
+        assert (_unpacked_features(packed, bits) == features).all()
+        # Sorted 64-bit keys take a good deal more.
+        assert sum(map(len, packed)) < 0.9 * len(pack(features))
+
+
+def test_parts_are_told_only_what_others_add():
+    keys = np.arange(1, 50_001, dtype=np.uint64) << np.uint64(40)
+    counts = np.random.default_rng(3).integers(1, 1000, len(keys))
+    asked = pa.table({"part": [0, 1], "keys": [_packed_features(keys, 31), _packed_features(keys[:1], 31)],
+                      "counts": [_packed_counts(counts), _packed_counts(np.array([5]))]})
+    told = _total_features(31)((pa.scalar(0),), asked).to_pylist()
+    assert _unpacked_counts(told[0]["counts"]).tolist() == [5] + [0] * (len(keys) - 1)
+    assert _unpacked_counts(told[1]["counts"]).tolist() == [counts[0]]
+    assert len(told[0]["counts"]) < 1000
