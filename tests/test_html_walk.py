@@ -147,3 +147,18 @@ def test_unusual_markup_reads_as_by_the_standard_parser():
         builder._close_from(0)
         assert tree(W.parse(page)) == tree(builder.root)
     assert W.parse(MIXED).find("a").attrs == {"href": "/x?a=1&b=2"}
+
+
+GAME_PAGE = ('<div class="blue-line-header"><a href="/t/1">Foxes</a></div><table class="playersInfosLine"><tr><td><a href="/p/1" title="Ann">Ann</a></td>'
+             '<td>1/2/3</td></tr></table><div class="row rowbreak"><div class="col-12 col-sm-6"></div></div>')
+
+
+def test_game_pages_are_read_for_the_wanted_fields_only(monkeypatch):
+    def refuse(block):
+        raise AssertionError("a team's block was read")
+
+    monkeypatch.setattr(W, "_team_block", refuse)
+    schema = pa.schema([("page_id", pa.int64()), ("blue", pa.string()), ("game_label", pa.string())])
+    pages = pa.record_batch({"page_id": [1], "body": [GAME_PAGE], "url": ["u"], "params": [None]})
+    rows = [r for b in W.arrow_batches("game", schema)(iter([pages])) for r in b.to_pylist()]
+    assert rows == [{"page_id": 1, "blue": "Foxes", "game_label": None}]
