@@ -162,3 +162,10 @@ def test_game_pages_are_read_for_the_wanted_fields_only(monkeypatch):
     pages = pa.record_batch({"page_id": [1], "body": [GAME_PAGE], "url": ["u"], "params": [None]})
     rows = [r for b in W.arrow_batches("game", schema)(iter([pages])) for r in b.to_pylist()]
     assert rows == [{"page_id": 1, "blue": "Foxes", "game_label": None}]
+
+
+def test_attributes_are_read_when_asked_for(monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(W, "QUOTED_ATTRIBUTE", None)
+        link = W.parse('<td><a HREF="/t/1" title="Foxes">Foxes</a></td>').find("a")
+    assert link.attrs == {"href": "/t/1", "title": "Foxes"}
