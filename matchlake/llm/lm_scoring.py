@@ -52,7 +52,7 @@ GRADIENT_TASKS = 4
 
 #: Bits of a word feature's key that tell the word. Those before them tell its context and grow with the corpus.
 WORD_BITS = 20
-#: Words that features tell by their rank, which packs better than a hash: at most so many, and so many of a bucket.
+#: Words that have low codes in features, which pack better: at most so many, and so many of a bucket.
 RANKED, BUCKET_RANKED = 1 << 14, 512
 #: What a word's count in a context loses to the model so far, and what that model counts for besides.
 DISCOUNT, STRENGTH = 0.75, 4.0
@@ -260,20 +260,19 @@ def context_bits(n: int) -> int:
     return min(n.bit_length() + 4, 64 - WORD_BITS)
 
 
-def word_codes(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
-    """``WORD_BITS`` that tell words: the place in ``ranked``, or else a hash above these places."""
-    shift = np.uint64(64 - WORD_BITS)
-    places = np.zeros(1 << WORD_BITS, np.int32)
-    # The more frequent word comes last and keeps its place if two meet; the other is hashed.
-    places[ranked[::-1] >> shift] = np.arange(len(ranked))[::-1]
-    at = places[keys >> shift]
-    return np.where(ranked[at] == keys, at.astype(np.uint64), np.uint64(len(ranked)) + mix(keys) % np.uint64((1 << WORD_BITS) - len(ranked)))
+def word_codes(ranked: np.ndarray) -> np.ndarray:
+    """A code for each hash of ``WORD_BITS``, one to one; those of ``ranked`` words, the most frequent first, have the lowest."""
+    place = np.full(1 << WORD_BITS, len(ranked))
+    np.minimum.at(place, mix(ranked) >> np.uint64(64 - WORD_BITS), np.arange(len(ranked)))
+    codes = np.empty(len(place), np.uint64)
+    codes[np.argsort(place, kind="stable")] = np.arange(len(place), dtype=np.uint64)
+    return codes
 
 
-def word_features(keys: np.ndarray, first: np.ndarray, bits: int, ranked: np.ndarray) -> list[np.ndarray]:
+def word_features(keys: np.ndarray, first: np.ndarray, bits: int, codes: np.ndarray) -> list[np.ndarray]:
     """Keys of each word after the one two back, after the one before, and after both."""
     before, skipped = contexts(keys, first)
-    word = word_codes(keys, ranked) << np.uint64(64 - WORD_BITS - bits)
+    word = codes[mix(keys) >> np.uint64(64 - WORD_BITS)] << np.uint64(64 - WORD_BITS - bits)
     far = mix(skipped + np.uint64(1))
     return [_context(c, bits) | word for c in (far, mix(before + np.uint64(2)), mix(far + before))]
 
@@ -293,12 +292,12 @@ def _summed(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[n
     return together[at], np.add.reduceat(added[order], at)
 
 
-def _own_features(texts: pa.Table, bits: int, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _own_features(texts: pa.Table, bits: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a part's word features, sorted, with their counts in its training texts."""
     found = []
     for learn in (True, False):
         own = texts.filter(pc.equal(texts["learn"], learn))["text"].combine_chunks()
-        keys, counts = _distinct([f for k, first in tokens(own) for f in word_features(k, first, bits, ranked)])
+        keys, counts = _distinct([f for k, first in tokens(own) for f in word_features(k, first, bits, codes)])
         found.append((keys, counts * learn))
     return _summed(*zip(*found))
 
@@ -306,7 +305,7 @@ def _own_features(texts: pa.Table, bits: int, ranked: np.ndarray) -> tuple[np.nd
 def _count_features(buckets: int, bits: int, ranked: np.ndarray) -> Callable:
     """Counts of a part's word features in its training texts; those of other texts only are asked for with 0."""
     def run(key: tuple, docs: pa.Table) -> pa.Table:
-        keys, counts = _own_features(_unpacked_texts(docs["packed"]), bits, ranked)
+        keys, counts = _own_features(_unpacked_texts(docs["packed"]), bits, word_codes(ranked))
         rows = [(b, key[0].as_py(), _packed_features(keys[s], bits), _packed_counts(counts[s])) for b, s in by_bucket(_context(keys, bits), buckets)]
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.binary()))],
                         ["bucket", "part", "keys", "counts"])
@@ -379,7 +378,8 @@ def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int,
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         table = np.stack([np.log10(chances(weights, b)) for b in range(CONTEXTS)])
         texts, answers = _unpacked_texts(docs["packed"]), answers.sort_by("bucket")
-        feature_keys, own = _own_features(texts, bits, ranked)
+        codes = word_codes(ranked)
+        feature_keys, own = _own_features(texts, bits, codes)
         kept, left = _shares(feature_keys, own, answers.filter(pc.is_valid(answers["contexts"])), bits)
         words = _distinct_words(texts)
         counts = np.concatenate([_unpacked_counts(x) for x in answers.filter(pc.is_null(answers["contexts"]))["counts"].to_pylist()])
@@ -390,7 +390,7 @@ def _score(frequent: np.ndarray, weights: np.ndarray, mass: np.ndarray, n: int,
             plain = np.log10(count + 1)
             chance = table[(*contexts(kinds, first), kinds)] + plain - np.log10(mass[kinds]) + np.log10(1 - new)
             chance = 10 ** np.where(count > 0, chance, np.log10(new))
-            for feature in word_features(keys, first, bits, ranked):
+            for feature in word_features(keys, first, bits, codes):
                 at = _places(feature_keys, feature)
                 chance = kept[at] + left[at] * chance
             for column, x in zip(columns[1:], (count > 0, plain - np.log10(n + v + 1), np.log10(chance))):

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from matchlake.llm.lm_scoring import (_packed_counts, _packed_features, _total_features, _unpacked_counts, _unpacked_features,
-                                      score_texts, word_features)
+                                      score_texts, word_codes, word_features)
 from matchlake.llm.shared import pack
 
 
@@ -69,7 +69,7 @@ def test_packed_features_are_those_packed():
     ranked = words[rng.permutation(len(words))[:300]]
     keys = words[np.minimum(rng.zipf(1.3, 40_000), len(words)) - 1]
     for bits in (6, 31, 44):
-        features = np.unique(np.concatenate(word_features(keys, np.array([0, 7, len(keys)]), bits, ranked)), return_counts=True)[0]
+        features = np.unique(np.concatenate(word_features(keys, np.array([0, 7, len(keys)]), bits, word_codes(ranked))), return_counts=True)[0]
         packed = _packed_features(features, bits)
         assert (_unpacked_features(packed, bits) == features).all()
         # Sorted 64-bit keys take a good deal more.
